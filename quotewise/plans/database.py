@@ -1,0 +1,85 @@
+"""Staging database jobs over JDBC."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quotewise.operators.warehouse import WIDE_COLUMNS
+from quotewise.session import use_utc, work_dir
+from quotewise.sources import jdbc
+from quotewise.sources.tables import read_staging
+
+def _text(col: str) -> str:
+    # SQL compares VARCHAR with trailing spaces padded away; a terminator
+    # keeps 'x' and 'x ' apart.  It is removed again after the read.
+    return f"(CAST({col} AS VARCHAR(2000)) || '|')"
+
+
+#: The wide-table query pushed down to the staging database.  Text (and
+#: doubles, loaded as text) is compared as VARCHAR; names are quoted.
+WIDE_PUSHDOWN_QUERY = f"""
+SELECT DISTINCT
+  {_text('a."id"')} AS asset_id, a."rank" AS asset_rank, {_text('a."symbol"')} AS asset_symbol,
+  {_text('a."name"')} AS asset_name, {_text('a."supply"')} AS supply,
+  {_text('a."marketCapUsd"')} AS marketCapUsd, {_text('a."volumeUsd24Hr"')} AS volumeUsd24Hr,
+  {_text('a."priceUsd"')} AS priceUsd, {_text('a."changePercent24Hr"')} AS changePercent24Hr,
+  {_text('a."vwap24Hr"')} AS vwap24Hr, {_text('a."explorer"')} AS explorer,
+  {_text('r."id"')} AS rates_id, {_text('r."symbol"')} AS rates_symbol,
+  {_text('r."currencySymbol"')} AS rates_currency_symbol, {_text('r."type"')} AS rates_type,
+  {_text('r."rateUsd"')} AS rateUsd,
+  {_text('e."exchangeId"')} AS exchange_id, {_text('e."name"')} AS exchange_name,
+  e."rank" AS exchange_rank,
+  CASE WHEN e."socket" THEN 'TRUE' WHEN NOT e."socket" THEN 'FALSE' END AS socket,
+  {_text('e."percentTotalVolume"')} AS percentTotalVolume, {_text('e."volumeUsd"')} AS volumeUsd,
+  e."tradingPairs" AS tradingPairs, {_text('e."exchangeUrl"')} AS exchange_url,
+  {_text('m."quoteSymbol"')} AS quoteSymbol, {_text('m."quoteId"')} AS quoteId,
+  {_text('m."priceQuote"')} AS priceQuote,
+  {_text('m."percentExchangeVolume"')} AS percentExchangeVolume, m."updated" AS updated
+FROM STG_MARKETS m
+JOIN STG_ASSETS a ON {_text('a."id"')} = {_text('m."baseId"')}
+JOIN STG_RATES r ON {_text('r."id"')} = {_text('m."quoteId"')}
+JOIN STG_EXCHANGES e ON {_text('e."exchangeId"')} = {_text('m."exchangeId"')}
+WHERE e."updated" IS NOT NULL
+"""
+
+_DOUBLE_COLUMNS = {
+    "supply", "marketCapUsd", "volumeUsd24Hr", "priceUsd", "changePercent24Hr", "vwap24Hr",
+    "rateUsd", "percentTotalVolume", "volumeUsd", "priceQuote", "percentExchangeVolume",
+}
+
+
+def jdbc_query_extract(spark: SparkSession, data_dir: str, url: str | None = None,
+                       partitions: int = 4) -> DataFrame:
+    """Copy the staging tables into a JDBC database, push the whole wide
+    query down, and read its result in ``partitions`` parallel ranges.
+
+    Without ``url`` an embedded Derby database in this process is used.
+    """
+    use_utc(spark)
+    base = work_dir(spark, "jdbc_extract")
+    url = url or jdbc.embedded_url(base)
+    for name, df in read_staging(spark, data_dir).items():
+        jdbc.write_table(df, url, f"STG_{name.upper()}", mode="overwrite")
+    bounds = jdbc.read_query(
+        spark, url, 'SELECT MIN("rank") AS lo, MAX("rank") AS hi FROM STG_ASSETS'
+    ).first()
+    lo, hi = (bounds["LO"], bounds["HI"]) if bounds is not None else (None, None)
+    rows = jdbc.read_query(
+        spark, url, WIDE_PUSHDOWN_QUERY, partition_column="ASSET_RANK",
+        lower=lo, upper=hi, partitions=partitions if lo is not None else 1,
+    )
+    by_upper = {c.upper(): c for c in rows.columns}
+    out = []
+    for name in WIDE_COLUMNS:
+        c = F.col(by_upper[name.upper()])
+        if name not in ("asset_rank", "exchange_rank", "tradingPairs", "updated", "socket"):
+            c = F.expr(f"substring(`{by_upper[name.upper()]}`, 1, length(`{by_upper[name.upper()]}`) - 1)")
+        if name in _DOUBLE_COLUMNS:
+            c = c.cast("double")
+        elif name in ("asset_rank", "exchange_rank", "tradingPairs"):
+            c = c.cast("int")
+        elif name == "updated":
+            c = c.cast("timestamp")
+        out.append(c.alias(name))
+    return rows.select(*out)
