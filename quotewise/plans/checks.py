@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotewise.feeds import DEFAULT_YEAR, FEEDS
 from quotewise.operators import ingest, lineage, quality
+from quotewise.plans import duckdb_fragments as _D
 from quotewise.session import use_utc, work_dir
 from quotewise.sources.tables import read_messages, read_staging, read_table
 
@@ -110,3 +111,123 @@ def supply_over_max_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Asset snapshots whose supply exceeds the maximum supply."""
     use_utc(spark)
     return lineage.supply_over_max_check(read_table(spark, data_dir, "assets"))
+
+
+# Reference SQL (DuckDB; tables registered as views by name) stating what the
+# jobs above return; tests compare the jobs with it.
+
+_TYPED_PAIRS = [(name, f, t) for name, feed in FEEDS.items() for f, t in feed.typed_fields]
+
+
+def _is_malformed_sql() -> str:
+    cases = " ".join(
+        f"WHEN topic = '{name}' THEN " + " AND ".join(f"{_D.field(f)} IS NULL" for f in feed.field_names)
+        for name, feed in FEEDS.items()
+    )
+    return f"(CASE {cases} ELSE false END)"
+
+
+MALFORMED_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", v AS value_text FROM {_D.MESSAGES} m WHERE {_is_malformed_sql()}
+"""
+
+
+def _cast_null_sql(f: str, t: str) -> str:
+    text = _D.field(f)
+    typed = _D.epoch_seconds(text) if t == "timestamp" else _D.typed(f, t)
+    return f"({text} IS NOT NULL AND ({typed}) IS NULL)"
+
+
+CAST_FAILURES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS topic, '{f}' AS field,
+       CAST(count(*) FILTER (WHERE topic = '{name}' AND {_D.field(f)} IS NOT NULL) AS BIGINT) AS non_null,
+       CAST(count(*) FILTER (WHERE topic = '{name}' AND {_cast_null_sql(f, t)}) AS BIGINT) AS failures
+FROM {_D.MESSAGES} m"""
+    for name, f, t in _TYPED_PAIRS
+)
+
+YEAR_FILTER_DROPS_SQL = f"""
+WITH o AS (
+  SELECT topic, CASE WHEN s IS NULL THEN 'null_time'
+                     WHEN s < 1704067200 THEN 'before'
+                     WHEN s < 1735689600 THEN 'kept' ELSE 'after' END AS outcome
+  FROM (SELECT topic, {_D.epoch_seconds(_D.field('updated'))} AS s FROM {_D.MESSAGES} m
+        WHERE topic IN ('exchanges', 'markets')) x
+), combos AS (
+  SELECT * FROM (VALUES ('exchanges'), ('markets')) t(topic),
+                (VALUES ('null_time'), ('before'), ('kept'), ('after')) u(outcome)
+)
+SELECT c.topic, c.outcome, CAST(count(o.topic) AS BIGINT) AS records
+FROM combos c LEFT JOIN o ON o.topic = c.topic AND o.outcome = c.outcome
+GROUP BY c.topic, c.outcome
+"""
+
+EPOCH_UNIT_ANOMALIES_SQL = f"""
+SELECT topic, "partition", "offset", updated_raw, make_timestamp(updated_raw * 1000000) AS as_seconds
+FROM (SELECT topic, "partition", "offset", {_D.whole_number(_D.field('updated'))} AS updated_raw
+      FROM {_D.MESSAGES} m WHERE topic IN ('exchanges', 'markets')) x
+WHERE updated_raw BETWEEN 1 AND 99999999999
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+WITH k AS (SELECT topic, "partition", "offset", any_value(value) AS value, count(*) AS copies
+           FROM feed_messages GROUP BY ALL),
+     v AS (SELECT topic, value, sum(copies) AS rows, count(*) AS msgs FROM k GROUP BY ALL)
+SELECT topic, CAST(sum(rows) AS BIGINT) AS rows, CAST(sum(msgs) AS BIGINT) AS messages,
+       CAST(count(value) AS BIGINT) AS distinct_values,
+       CAST(coalesce(sum(msgs) FILTER (WHERE value IS NOT NULL AND msgs > 1), 0) AS BIGINT) AS repeated_values
+FROM v GROUP BY topic
+"""
+
+MESSAGES_PER_HOUR_SQL = f"""
+SELECT topic, date_trunc('hour', ts) AS hour, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS null_values
+FROM {_D.MESSAGES} m GROUP BY ALL
+"""
+
+MESSAGE_LAG_SQL = f"""
+WITH l AS (
+  SELECT topic, epoch_ms(ts) - {_D.whole_number(_D.field('updated'))} AS lag_ms
+  FROM {_D.MESSAGES} m WHERE topic IN ('exchanges', 'markets')
+)
+SELECT topic, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE lag_ms > 3600000) AS BIGINT) AS late_records,
+       CAST(count(*) FILTER (WHERE lag_ms < 0) AS BIGINT) AS ahead_records,
+       CAST(max(lag_ms) AS BIGINT) AS max_lag_ms,
+       CAST(quantile_disc(lag_ms, 0.5) AS BIGINT) AS median_lag_ms
+FROM l WHERE lag_ms IS NOT NULL GROUP BY topic
+"""
+
+UNMATCHED_MARKETS_SQL = """
+SELECT m.exchangeId, m.baseId, m.quoteId,
+       NOT EXISTS (SELECT 1 FROM assets a WHERE a.id = m.baseId) AS missing_base,
+       NOT EXISTS (SELECT 1 FROM rates r WHERE r.id = m.quoteId) AS missing_quote,
+       NOT EXISTS (SELECT 1 FROM exchanges e WHERE e.exchangeId = m.exchangeId AND e.updated IS NOT NULL) AS missing_exchange,
+       CAST(m.rows AS BIGINT) AS rows
+FROM (SELECT exchangeId, baseId, quoteId, count(*) AS rows FROM markets GROUP BY ALL) m
+WHERE NOT EXISTS (SELECT 1 FROM assets a WHERE a.id = m.baseId)
+   OR NOT EXISTS (SELECT 1 FROM rates r WHERE r.id = m.quoteId)
+   OR NOT EXISTS (SELECT 1 FROM exchanges e WHERE e.exchangeId = m.exchangeId AND e.updated IS NOT NULL)
+"""
+
+UNTRADED_ENTITIES_SQL = """
+SELECT DISTINCT 'asset' AS kind, id FROM assets WHERE id IS NOT NULL AND id NOT IN (SELECT baseId FROM markets WHERE baseId IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'rate', id FROM rates WHERE id IS NOT NULL AND id NOT IN (SELECT quoteId FROM markets WHERE quoteId IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'exchange', exchangeId FROM exchanges WHERE exchangeId IS NOT NULL AND exchangeId NOT IN (SELECT exchangeId FROM markets WHERE exchangeId IS NOT NULL)
+"""
+
+MARKET_CAP_CHECK_SQL = """
+SELECT id, supply, priceUsd, marketCapUsd,
+       CASE WHEN supply * priceUsd <> 0 THEN marketCapUsd / (supply * priceUsd) END AS ratio
+FROM (SELECT DISTINCT id, supply, priceUsd, marketCapUsd FROM assets
+      WHERE id IS NOT NULL AND isfinite(supply) AND isfinite(priceUsd) AND isfinite(marketCapUsd)) a
+WHERE abs(marketCapUsd - supply * priceUsd) > 0.01 * abs(supply * priceUsd)
+"""
+
+SUPPLY_OVER_MAX_CHECK_SQL = """
+SELECT id, supply, maxSupply, supply - maxSupply AS excess
+FROM (SELECT DISTINCT id, supply, maxSupply FROM assets WHERE isfinite(supply) AND isfinite(maxSupply)) a
+WHERE supply > maxSupply
+"""

@@ -123,3 +123,157 @@ def market_state_upsert(spark, data_dir, batches: int = 3):
         merged.write.parquet(path)
         state = spark.read.parquet(path)
     return state
+
+
+# Reference SQL (DuckDB; tables registered as views by name) stating what the
+# jobs above return; tests compare the jobs with it.
+
+_KEYS_NOT_NULL = "exchangeId IS NOT NULL AND baseId IS NOT NULL AND quoteId IS NOT NULL"
+
+LATEST_MARKET_STATE_SQL = f"""
+SELECT exchangeId, rank, baseSymbol, baseId, quoteSymbol, quoteId, priceQuote, priceUsd,
+       volumeUsd24Hr, percentExchangeVolume, tradesCount24Hr, timezone('UTC', updated) AS updated
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY exchangeId, baseId, quoteId
+        ORDER BY updated DESC, volumeUsd24Hr DESC NULLS LAST, priceUsd DESC NULLS LAST,
+                 priceQuote DESC NULLS LAST, percentExchangeVolume DESC NULLS LAST,
+                 tradesCount24Hr DESC NULLS LAST, rank DESC NULLS LAST,
+                 baseSymbol DESC NULLS LAST, quoteSymbol DESC NULLS LAST) AS rn
+      FROM markets WHERE {_KEYS_NOT_NULL} AND updated IS NOT NULL) x
+WHERE rn = 1
+"""
+
+_LATEST = f"({LATEST_MARKET_STATE_SQL})"
+_FIN = "isfinite(volumeUsd24Hr)"
+
+EXCHANGE_MARKET_SUMMARY_SQL = """
+SELECT exchangeId, CAST(count(*) AS BIGINT) AS snapshots,
+       CAST(count(DISTINCT CASE WHEN baseId IS NOT NULL AND quoteId IS NOT NULL THEN (baseId, quoteId) END) AS BIGINT) AS markets,
+       CAST(count(DISTINCT baseId) AS BIGINT) AS base_assets, CAST(count(DISTINCT quoteId) AS BIGINT) AS quotes,
+       timezone('UTC', min(updated)) AS first_update, timezone('UTC', max(updated)) AS last_update
+FROM markets WHERE exchangeId IS NOT NULL GROUP BY exchangeId
+"""
+
+_CAPS = """(SELECT id, max(marketCapUsd) AS market_cap_usd FROM assets
+            WHERE id IS NOT NULL AND isfinite(marketCapUsd) GROUP BY id)"""
+
+TOP_ASSETS_BY_MARKET_CAP_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY market_cap_usd DESC, id) AS INTEGER) AS position, id, market_cap_usd
+FROM {_CAPS} c ORDER BY market_cap_usd DESC, id LIMIT 10
+"""
+
+ASSET_RANK_RECOMPUTE_SQL = f"""
+SELECT c.id, c.market_cap_usd, CAST(rank() OVER (ORDER BY c.market_cap_usd DESC) AS INTEGER) AS computed_rank,
+       CAST((SELECT min(rank) FROM assets a WHERE a.id = c.id) AS INTEGER) AS reported_rank
+FROM {_CAPS} c
+"""
+
+TOP_MARKETS_PER_EXCHANGE_SQL = f"""
+SELECT exchangeId, position, baseId, quoteId, volumeUsd24Hr FROM (
+  SELECT exchangeId, CAST(row_number() OVER (PARTITION BY exchangeId ORDER BY volumeUsd24Hr DESC, baseId, quoteId) AS INTEGER) AS position,
+         baseId, quoteId, volumeUsd24Hr
+  FROM {_LATEST} l WHERE {_FIN}) x
+WHERE position <= 5
+"""
+
+QUOTE_CURRENCY_SHARE_SQL = f"""
+WITH q AS (SELECT quoteId, CAST(count(*) AS BIGINT) AS markets,
+                  coalesce(sum(volumeUsd24Hr) FILTER (WHERE {_FIN}), 0.0) AS volume_usd
+           FROM {_LATEST} l GROUP BY quoteId)
+SELECT quoteId, markets, volume_usd,
+       CASE WHEN (SELECT sum(volume_usd) FROM q) <> 0 THEN 100 * volume_usd / (SELECT sum(volume_usd) FROM q) END AS share
+FROM q
+"""
+
+ASSET_PRICE_SPREAD_SQL = f"""
+SELECT baseId, CAST(count(*) AS BIGINT) AS markets, min(priceUsd) AS min_price, max(priceUsd) AS max_price,
+       avg(priceUsd) AS avg_price, 100 * (max(priceUsd) - min(priceUsd)) / min(priceUsd) AS spread_pct
+FROM {_LATEST} l WHERE isfinite(priceUsd) AND priceUsd > 0
+GROUP BY baseId HAVING count(*) >= 2
+"""
+
+CROSS_EXCHANGE_ARBITRAGE_SQL = f"""
+SELECT baseId, quoteId,
+       arg_min(exchangeId, (priceQuote, exchangeId)) AS buy_exchange, min(priceQuote) AS buy_price,
+       arg_min(exchangeId, (-priceQuote, exchangeId)) AS sell_exchange, max(priceQuote) AS sell_price,
+       100 * (max(priceQuote) - min(priceQuote)) / min(priceQuote) AS gap_pct
+FROM {_LATEST} l WHERE isfinite(priceQuote) AND priceQuote > 0
+GROUP BY baseId, quoteId HAVING count(*) >= 2
+"""
+
+VOLUME_ROLLUP_EXCHANGE_QUOTE_SQL = f"""
+SELECT CASE grouping(exchangeId, quoteId) WHEN 0 THEN 'pair' WHEN 1 THEN 'exchange' ELSE 'all' END AS level,
+       exchangeId, quoteId, CAST(count(*) AS BIGINT) AS markets,
+       coalesce(sum(volumeUsd24Hr) FILTER (WHERE {_FIN}), 0.0) AS volume_usd
+FROM {_LATEST} l GROUP BY ROLLUP (exchangeId, quoteId)
+"""
+
+DAILY_ACTIVE_MARKETS_SQL = f"""
+SELECT CAST(timezone('UTC', updated) AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT CASE WHEN {_KEYS_NOT_NULL} THEN (exchangeId, baseId, quoteId) END) AS BIGINT) AS markets,
+       CAST(count(DISTINCT exchangeId) AS BIGINT) AS exchanges
+FROM markets WHERE updated IS NOT NULL GROUP BY 1
+"""
+
+VOLUME_WEIGHTED_ASSET_PRICE_SQL = f"""
+SELECT baseId, CAST(count(*) AS BIGINT) AS markets, sum(volumeUsd24Hr) AS volume_usd,
+       sum(priceUsd * volumeUsd24Hr) / sum(volumeUsd24Hr) AS vw_price_usd
+FROM {_LATEST} l WHERE isfinite(priceUsd) AND {_FIN} AND volumeUsd24Hr > 0 GROUP BY baseId
+"""
+
+STALE_MARKETS_SQL = f"""
+WITH last AS (SELECT exchangeId, baseId, quoteId, max(updated) AS last_updated FROM markets
+              WHERE {_KEYS_NOT_NULL} AND updated IS NOT NULL GROUP BY ALL),
+     t AS (SELECT max(updated) AS t FROM markets)
+SELECT exchangeId, baseId, quoteId, timezone('UTC', last_updated) AS last_updated,
+       (epoch_us(t.t) - epoch_us(last_updated)) / 3600000000.0 AS hours_behind
+FROM last, t WHERE last_updated < t.t - INTERVAL 7 DAY
+"""
+
+MARKET_PRICE_OHLC_HOURLY_SQL = f"""
+SELECT exchangeId, baseId, quoteId, date_trunc('hour', timezone('UTC', updated)) AS hour,
+       arg_min(priceUsd, (updated, priceUsd)) AS open, max(priceUsd) AS high, min(priceUsd) AS low,
+       arg_max(priceUsd, (updated, priceUsd)) AS close, CAST(count(*) AS BIGINT) AS snapshots
+FROM (SELECT DISTINCT exchangeId, baseId, quoteId, updated, priceUsd FROM markets
+      WHERE {_KEYS_NOT_NULL} AND updated IS NOT NULL AND isfinite(priceUsd)) x
+GROUP BY ALL
+"""
+
+MARKET_UPDATE_SESSIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT exchangeId, baseId, quoteId, timezone('UTC', updated) AS u FROM markets
+           WHERE {_KEYS_NOT_NULL} AND updated IS NOT NULL),
+     g AS (SELECT *, CASE WHEN lag(u) OVER w IS NULL OR u - lag(u) OVER w > INTERVAL 12 HOUR THEN 1 ELSE 0 END AS s
+           FROM t WINDOW w AS (PARTITION BY exchangeId, baseId, quoteId ORDER BY u)),
+     n AS (SELECT *, sum(s) OVER (PARTITION BY exchangeId, baseId, quoteId ORDER BY u) AS sid FROM g)
+SELECT exchangeId, baseId, quoteId, min(u) AS session_start, max(u) AS session_end,
+       CAST(count(*) AS BIGINT) AS updates
+FROM n GROUP BY exchangeId, baseId, quoteId, sid
+"""
+
+MARKET_VOLUME_SHARE_SQL = f"""
+WITH l AS {_LATEST},
+     s AS (SELECT exchangeId, sum(volumeUsd24Hr) FILTER (WHERE {_FIN}) AS s FROM l GROUP BY exchangeId)
+SELECT l.exchangeId, baseId, quoteId, volumeUsd24Hr, percentExchangeVolume AS reported,
+       CASE WHEN {_FIN} AND s.s <> 0 THEN 100 * volumeUsd24Hr / s.s END AS computed
+FROM l JOIN s USING (exchangeId)
+"""
+
+EXCHANGE_VOLUME_CHECK_SQL = """
+WITH l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY exchangeId
+          ORDER BY updated DESC, volumeUsd DESC NULLS LAST, percentTotalVolume DESC NULLS LAST,
+                   rank DESC NULLS LAST, tradingPairs DESC NULLS LAST) AS rn
+        FROM exchanges WHERE exchangeId IS NOT NULL AND updated IS NOT NULL) x WHERE rn = 1),
+     v AS (SELECT *, CASE WHEN isfinite(volumeUsd) THEN volumeUsd END AS fin FROM l)
+SELECT exchangeId, timezone('UTC', updated) AS updated, volumeUsd, percentTotalVolume AS reported_share,
+       CASE WHEN fin IS NOT NULL THEN 100 * fin / (SELECT sum(fin) FROM v) END AS computed_share,
+       rank AS reported_rank,
+       CASE WHEN fin IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM v v2 WHERE v2.fin > v.fin) AS INTEGER) END AS computed_rank
+FROM v
+"""
+
+
+APPROX_DISTINCT_MARKETS_EXACT_SQL = """
+SELECT exchangeId, CAST(count(DISTINCT CASE WHEN baseId IS NOT NULL AND quoteId IS NOT NULL THEN (baseId, quoteId) END) AS DOUBLE) AS markets_estimate
+FROM markets WHERE exchangeId IS NOT NULL GROUP BY exchangeId
+"""
