@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewise.operators import analytics, pricing, snapshots, timeseries
+from quotewise.plans import duckdb_fragments as _D
 from quotewise.session import use_utc
 from quotewise.sources.tables import read_messages, read_table
 
@@ -277,3 +278,41 @@ APPROX_DISTINCT_MARKETS_EXACT_SQL = """
 SELECT exchangeId, CAST(count(DISTINCT CASE WHEN baseId IS NOT NULL AND quoteId IS NOT NULL THEN (baseId, quoteId) END) AS DOUBLE) AS markets_estimate
 FROM markets WHERE exchangeId IS NOT NULL GROUP BY exchangeId
 """
+
+_ASSET_MSGS = """
+(SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS ts,
+        CASE WHEN value IS NOT NULL THEN TRY(decode(value)) END AS v
+ FROM feed_messages WHERE topic = 'assets')
+"""
+
+
+_f = _D.field
+_dbl = _D.to_double
+_int = _D.to_int
+
+
+ASSET_HISTORY_SCD_SQL = f"""
+WITH a AS (SELECT {_f('id')} AS id, {_f('symbol')} AS symbol, {_f('name')} AS name, {_int(_f('rank'))} AS rank,
+                  ts, "partition", "offset" FROM {_ASSET_MSGS} m),
+     c AS (SELECT *, CASE WHEN lag(struct_pack(s := symbol, n := name, r := rank)) OVER w IS NOT DISTINCT FROM
+                               struct_pack(s := symbol, n := name, r := rank)
+                           AND row_number() OVER w > 1 THEN 0 ELSE 1 END AS chg
+           FROM a WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY ts, "partition", "offset"))
+SELECT id, CAST(row_number() OVER v AS INTEGER) AS version, symbol, name, rank, ts AS valid_from,
+       lead(ts) OVER v AS valid_to
+FROM c WHERE chg = 1 WINDOW v AS (PARTITION BY id ORDER BY ts, "partition", "offset")
+"""
+
+PRICE_CHANGE_RECOMPUTE_SQL = f"""
+WITH a AS (SELECT "partition", "offset", {_f('id')} AS id, ts, {_dbl(_f('priceUsd'))} AS price_usd,
+                  {_dbl(_f('changePercent24Hr'))} AS reported_change FROM {_ASSET_MSGS} m),
+     v AS (SELECT * FROM a WHERE id IS NOT NULL AND isfinite(price_usd) AND price_usd > 0),
+     p AS (SELECT x."partition", x."offset", x.id, x.ts, x.price_usd, x.reported_change,
+                  (SELECT y.price_usd FROM v y WHERE y.id = x.id AND y.ts <= x.ts - INTERVAL 24 HOUR
+                   ORDER BY y.ts DESC, y."partition" DESC, y."offset" DESC LIMIT 1) AS price_24h_ago
+           FROM v x)
+SELECT "partition", "offset", id, ts AS "timestamp", price_usd, price_24h_ago,
+       100 * (price_usd / price_24h_ago - 1) AS computed_change, reported_change
+FROM p
+"""
+
