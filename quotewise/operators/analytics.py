@@ -265,3 +265,33 @@ def market_volume_share(markets: DataFrame) -> DataFrame:
         F.col("percentExchangeVolume").alias("reported"),
         F.when(fin.isNotNull() & (F.col("_s") != 0), 100 * F.col("volumeUsd24Hr") / F.col("_s")).alias("computed"),
     )
+
+
+def quote_rates(rates: DataFrame) -> DataFrame:
+    """USD rate per currency id: mean of its distinct finite positive rates."""
+    return (
+        rates.where(F.col("id").isNotNull() & is_finite("rateUsd") & (F.col("rateUsd") > 0))
+        .select("id", "rateUsd")
+        .distinct()
+        .groupBy("id")
+        .agg(F.avg("rateUsd").alias("quote_rate_usd"))
+    )
+
+
+def market_usd_price_check(markets: DataFrame, rates: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Latest market snapshots whose USD price departs from price in quote
+    units times the quote currency's USD rate by more than ``tolerance``.
+
+    One row per market and a rate table of one row per currency, so the
+    join is small on both sides after the snapshot aggregate.
+    """
+    latest = latest_markets(markets).where(
+        is_finite("priceQuote") & (F.col("priceQuote") > 0) & is_finite("priceUsd")
+    )
+    rated = latest.join(quote_rates(rates), latest["quoteId"] == F.col("id"), "inner")
+    expected = F.col("priceQuote") * F.col("quote_rate_usd")
+    return rated.where(F.abs(F.col("priceUsd") - expected) > tolerance * expected).select(
+        "exchangeId", "baseId", "quoteId", "priceQuote", "priceUsd", "quote_rate_usd",
+        expected.alias("expected_usd"),
+        (100 * (F.col("priceUsd") / expected - 1)).alias("deviation_pct"),
+    )

@@ -87,6 +87,14 @@ def approx_price_quantiles(spark, data_dir):
     return analytics.approx_price_quantiles(_t(spark, data_dir, "markets"))
 
 
+def market_usd_price_check(spark, data_dir, tolerance: float = 0.01):
+    """Latest market snapshots whose USD price disagrees with quote price
+    times the quote currency's rate by more than ``tolerance``."""
+    return analytics.market_usd_price_check(
+        _t(spark, data_dir, "markets"), _t(spark, data_dir, "rates"), tolerance
+    )
+
+
 def usd_price_via_quote_chain(spark, data_dir):
     return pricing.usd_price_via_quote_chain(_t(spark, data_dir, "markets"), _t(spark, data_dir, "rates"))
 
@@ -316,3 +324,15 @@ SELECT "partition", "offset", id, ts AS "timestamp", price_usd, price_24h_ago,
 FROM p
 """
 
+
+MARKET_USD_PRICE_CHECK_SQL = f"""
+WITH r AS (SELECT id, avg(rateUsd) AS quote_rate_usd
+           FROM (SELECT DISTINCT id, rateUsd FROM rates WHERE id IS NOT NULL AND isfinite(rateUsd) AND rateUsd > 0) d
+           GROUP BY id)
+SELECT l.exchangeId, l.baseId, l.quoteId, l.priceQuote, l.priceUsd, r.quote_rate_usd,
+       l.priceQuote * r.quote_rate_usd AS expected_usd,
+       100 * (l.priceUsd / (l.priceQuote * r.quote_rate_usd) - 1) AS deviation_pct
+FROM {_LATEST} l JOIN r ON r.id = l.quoteId
+WHERE isfinite(l.priceQuote) AND l.priceQuote > 0 AND isfinite(l.priceUsd)
+  AND abs(l.priceUsd - l.priceQuote * r.quote_rate_usd) > 0.01 * (l.priceQuote * r.quote_rate_usd)
+"""
