@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_ROOT: str | None = None
 
@@ -23,8 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only when neither is set, as in local runs and tests, a
-    private temporary folder is created and registered once per process.
+    directory).  When neither is set, a local run gets a private temporary
+    folder, registered once per process; on a cluster, whose executors could
+    not see that folder, it is an error.
     """
     global _LOCAL_ROOT
     sc = spark.sparkContext
@@ -37,6 +39,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder that the driver and all executors share"
+        )
     if _LOCAL_ROOT is None:
         _LOCAL_ROOT = tempfile.mkdtemp(prefix="quotewise-")
     sc.setCheckpointDir(_LOCAL_ROOT + "/rdd")
@@ -56,3 +62,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Later steps then share one computation, and a lost executor costs no more
+    than the tasks it was running.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Mark a materialised table of a few short columns for broadcasting.
+
+    Its rows are counted first; a larger table is left to an ordinary join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
