@@ -67,6 +67,8 @@ class Words(NamedTuple):
 
     hashes: np.ndarray
     first: np.ndarray
+    starts: np.ndarray  # in the texts joined by single blanks
+    ends: np.ndarray
 
 
 def _blocks(data: bytes) -> Iterator[tuple[int, int]]:
@@ -85,7 +87,7 @@ def _blocks(data: bytes) -> Iterator[tuple[int, int]]:
 def split_words(texts: list[bytes | None], table: bytes = LETTERS) -> Words:
     """Hash every word of every text; a null text has no words."""
     data = b" ".join([t or b"" for t in texts] + [b""]).translate(table)
-    starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    starts, ends, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for low, high in _blocks(data):
         raw = np.frombuffer(data, np.uint8, high - low, low)
         inside = np.zeros(len(raw) + 2, np.int8)
@@ -97,9 +99,11 @@ def split_words(texts: list[bytes | None], table: bytes = LETTERS) -> Words:
         np.cumsum(_BYTE_VALUES[raw] * forward[:-1], out=sums[1:])
         hashes.append(mix((sums[end] - sums[begin]) * back[begin]))
         starts.append(begin + low)
+        ends.append(end + low)
     lengths = np.fromiter((len(t or b"") + 1 for t in texts), np.int64, len(texts))
     bounds = np.concatenate([[0], np.cumsum(lengths)])
-    return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds))
+    start = np.concatenate(starts)
+    return Words(np.concatenate(hashes), np.searchsorted(start, bounds), start, np.concatenate(ends))
 
 
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -38,8 +38,9 @@ def piece_scores(path: str) -> tuple[dict[str, float], float]:
     return scores, min(scores.values())
 
 
-class WordTrie:
-    """Best score and number of tokens of every prefix of the words inserted."""
+class WordTrie(dict):
+    """Best score and number of tokens: in ``nodes`` by prefix, in the mapping
+    itself by word, where a word that is looked up is inserted."""
 
     def __init__(self, scores: dict[str, float], byte_score: float):
         self.scores, self.byte_score = scores, byte_score
@@ -47,8 +48,12 @@ class WordTrie:
         self.clear()
 
     def clear(self) -> None:
+        super().clear()
         self.nodes = {"": (0.0, 0)}
-        self.counts: dict[bytes, tuple[float, int]] = {}
+
+    def __missing__(self, word: bytes) -> tuple[float, int]:
+        found = self[word] = self.insert(WORD_START + word.decode(errors="replace"))
+        return found
 
     def insert(self, word: str) -> tuple[float, int]:
         """Fewest tokens win among segmentations of equal score."""
@@ -70,14 +75,10 @@ class WordTrie:
 
     def count(self, text: bytes | None) -> tuple[int, int, float]:
         """Words, tokens and log-probability of a text."""
-        split, counts = (text or b"").split(), self.counts
-        if len(self.nodes) + len(counts) > MAX_NODES:
+        if len(self.nodes) > MAX_NODES:
             self.clear()
-            counts = self.counts
-        for w in set(split) - counts.keys():
-            counts[w] = self.insert(WORD_START + w.decode(errors="replace"))
-        found = [counts[w] for w in split]
-        return len(split), sum(c[1] for c in found), math.fsum(c[0] for c in found)
+        found = list(map(self.__getitem__, (text or b"").split()))
+        return len(found), sum(c[1] for c in found), math.fsum(c[0] for c in found)
 
 
 _tries: dict[str, WordTrie] = {}

@@ -1,7 +1,7 @@
 """Token ids of texts from a stored tokenizer, one word at a time.
 
-The tokenizer in use drops white space and never joins characters across it,
-so the ids of a text are those of its words in order. Words recur, so each
+The tokenizer in use ignores case, drops white space and never joins characters
+across it, so the ids of a text are those of its words in order. Words recur, so each
 worker keeps the ids of the words it has seen.
 """
 
@@ -22,6 +22,9 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: bytes) -> bytes:
+        core = word.rstrip(b".,;:!?")
+        if core != word and core[-1:].isalnum():  # marks after a letter or digit stand apart
+            return self[core] + self[word[len(core) :]]
         ids = self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
         found = b"".join(i.to_bytes(4, "little") for i in ids)
         if len(word) <= 64:
@@ -32,7 +35,7 @@ class WordIds(dict):
         """Ids of a whole text; a null text has none."""
         if len(self) > MAX_CACHED:
             self.clear()
-        return b"".join(map(self.__getitem__, (text or b"").split()))
+        return b"".join(map(self.__getitem__, (text or b"").lower().split()))
 
 
 _loaded: dict[str, WordIds] = {}
