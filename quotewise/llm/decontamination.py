@@ -178,6 +178,20 @@ def find_passages(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text: str = "text", share: float = 0.8, **columns
+) -> DataFrame:
+    """Keep documents that hold no item to a share of its five-word shingles.
+
+    All columns stay. A document is known by its key and text, null keys too.
+    """
+    known = docs.withColumn("__known", F.struct(F.col(f"`{key}`").alias("key"), F.md5(F.col(f"`{text}`").cast("binary")).alias("text")))
+    found = find_passages(known, items, key="__known", text=text, window=None, share=share, **columns)
+    dropped = materialise(found.where("contaminated").select(F.col("__known.key").alias("__key"), F.col("__known.text").alias("__text_key")).distinct(), "contaminated")
+    same = F.col(f"`{key}`").eqNullSafe(F.col("__key")) & (F.md5(F.col(f"`{text}`").cast("binary")) == F.col("__text_key"))
+    return docs.join(broadcast_if_small(dropped), same, "left_anti")
+
+
 def benchmark_hits(spark, sf_dir: str) -> DataFrame:
     """All documents with the words they share with any benchmark item, by
     windows of ten words."""

@@ -18,7 +18,7 @@ from quotewise.llm import text as words
 BITMAP_BITS = 22
 
 
-def _bitmap(grams: DataFrame) -> np.ndarray:
+def bitmap(grams: DataFrame) -> np.ndarray:
     """A bitmap of fixed size over the hashes; it grows full, never longer."""
     slot = F.shiftrightunsigned("gram", 64 - BITMAP_BITS)
     bits = np.zeros(1 << BITMAP_BITS, bool)
@@ -34,11 +34,11 @@ def matching_shingles(docs: DataFrame, key: str, text: str, grams: DataFrame) ->
     """One row a document: ``key``, its number of words, and the shingles that
     may be among ``grams`` (columns size and gram) with their first words."""
     sizes = sorted(r[0] for r in grams.select("size").distinct().collect())
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(grams))
+    filled = docs.sparkSession.sparkContext.broadcast(bitmap(grams))
 
     def scan(texts: list[bytes | None]) -> dict[str, pa.Array]:
         found = words.split_words(texts)
-        bits = np.unpackbits(bitmap.value).view(bool)
+        bits = np.unpackbits(filled.value).view(bool)
         starts, grams = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for size in sizes:
             h = words.shingles(found.hashes, size)
