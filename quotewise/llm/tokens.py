@@ -8,10 +8,16 @@ worker keeps the ids of the words it has seen.
 from __future__ import annotations
 
 import os
+from unicodedata import is_normalized
 
 MAX_CACHED = 400_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+#: Byte-level vocabularies spell bytes as letters: those without a visible
+#: character take the code points from 256 on, in order.
+_UNSEEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_UNSEEN)}
+
 
 class WordIds(dict):
     """Little-endian 32-bit ids by word; unseen words are encoded on demand."""
@@ -20,12 +26,18 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(b".,;:!?")
         if core != word and core[-1:].isalnum():  # marks after a letter or digit stand apart
             return self[core] + self[word[len(core) :]]
-        ids = self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+        text = word.decode(errors="replace")
+        if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+            # Nothing to normalise or split: the merges alone give the ids.
+            ids = [t.id for t in self.model.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         found = b"".join(i.to_bytes(4, "little") for i in ids)
         if len(word) <= 64:
             self[word] = found
