@@ -124,8 +124,9 @@ def repeated_ranges(docs: DataFrame, *, text: str = "text", length: int = 400) -
         .withColumn("shape", F.xxhash64("around")),
         "surroundings",
     )
-    shapes = placed.groupBy("gram", "shape").agg(F.first("around").alias("around"), F.count("*").alias("copies"))
-    ordered = shapes.repartition("gram").sortWithinPartitions("gram", F.substring("around", span + 1, length))
+    # Dealt by anchor first: the bytes then cross the network once.
+    shapes = placed.repartition("gram").groupBy("gram", "shape").agg(F.first("around").alias("around"), F.count("*").alias("copies"))
+    ordered = shapes.sortWithinPartitions("gram", F.substring("around", span + 1, length))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
