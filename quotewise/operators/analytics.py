@@ -179,8 +179,9 @@ def stale_markets(markets: DataFrame, days: float = 7.0) -> DataFrame:
 def market_price_ohlc_hourly(markets: DataFrame) -> DataFrame:
     """Hourly OHLC per market: open/close via min/max over (time, price)
     structs, so one partial aggregate computes all four prices."""
-    rows = markets.where(keys_not_null(MARKET_KEY) & F.col("updated").isNotNull() & is_finite("priceUsd"))
-    snap = rows.select(*MARKET_KEY, "updated", "priceUsd").distinct()
+    snap = markets.where(
+        keys_not_null(MARKET_KEY) & F.col("updated").isNotNull() & is_finite("priceUsd")
+    ).distinct()
     return snap.groupBy(*MARKET_KEY, F.date_trunc("hour", "updated").alias("hour")).agg(
         F.min(F.struct("updated", "priceUsd")).getField("priceUsd").alias("open"),
         F.max("priceUsd").alias("high"),
@@ -249,7 +250,7 @@ def exchange_volume_check(exchanges: DataFrame) -> DataFrame:
         "updated",
         "volumeUsd",
         F.col("percentTotalVolume").alias("reported_share"),
-        F.when(fin.isNotNull(), 100 * fin / total).alias("computed_share"),
+        F.when(fin.isNotNull(), F.try_divide(100 * fin, total)).alias("computed_share"),
         F.col("rank").alias("reported_rank"),
         F.when(fin.isNotNull(), rank).cast("int").alias("computed_rank"),
     )

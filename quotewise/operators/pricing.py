@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,6 @@ from quotewise.functions.casts import is_finite
 from quotewise.operators.snapshots import latest_markets
 from quotewise.session import cut_lineage
 
-MAX_HOPS = 64
-
 
 def usd_price_via_quote_chain(markets: DataFrame, rates: DataFrame) -> DataFrame:
     """Price assets in USD round by round.
@@ -35,7 +35,7 @@ def usd_price_via_quote_chain(markets: DataFrame, rates: DataFrame) -> DataFrame
         .agg(F.avg("rateUsd").alias("usd_price"))
         .withColumn("hops", F.lit(0))
     )
-    for hop in range(1, MAX_HOPS + 1):
+    for hop in count(1):
         known = priced.select(F.col("id").alias("quoteId"), F.col("usd_price").alias("_qp"))
         cand = edges.join(known, "quoteId").join(
             priced.select(F.col("id").alias("baseId")), "baseId", "left_anti"

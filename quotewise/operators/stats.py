@@ -24,7 +24,6 @@ BUCKETS = 1024
 DIRECT_RANK_ROWS = 50_000
 #: Largest state (groups x targets) joined by broadcast.
 BROADCAST_STATE_ROWS = 2_000_000
-MAX_ROUNDS = 64
 
 
 def _join_state(values: DataFrame, state: DataFrame, keys: list[str], state_rows: int) -> DataFrame:
@@ -35,7 +34,7 @@ def _join_state(values: DataFrame, state: DataFrame, keys: list[str], state_rows
 def kth_smallest(values: DataFrame, keys: list[str], value: str, targets: DataFrame) -> DataFrame:
     """Exact k-th smallest ``value`` per group.
 
-    ``values``: group ``keys`` and a non-null, non-NaN double ``value``.
+    ``values``: group ``keys`` and a finite double ``value``.
     ``targets``: ``keys``, a target id ``tid`` and a 1-based rank ``k`` that
     must not exceed the group's count.  Returns ``keys, tid, value``.
     """
@@ -49,7 +48,7 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, targets: DataFr
     )
     gkeys = keys + ["tid"]
     done = []
-    for _ in range(MAX_ROUNDS):
+    while True:
         solved = state.where(F.col("answer").isNotNull()).select(*gkeys, F.col("answer").alias("value"))
         done.append(solved)
         active = state.where(F.col("answer").isNull()).drop("answer")
@@ -59,9 +58,11 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, targets: DataFr
         cand = _join_state(vals, active, keys, n_active).where(
             F.col("_v").between(F.col("lo"), F.col("hi"))
         )
-        width = F.col("hi") - F.col("lo")
+        # Halved, so that the width of any finite range is finite: each round
+        # then parts the smallest value from the largest.
+        width = F.col("hi") / 2 - F.col("lo") / 2
         bucket = F.least(
-            F.floor((F.col("_v") - F.col("lo")) / width * BUCKETS).cast("int"), F.lit(BUCKETS - 1)
+            F.floor((F.col("_v") / 2 - F.col("lo") / 2) / width * BUCKETS).cast("int"), F.lit(BUCKETS - 1)
         )
         hist = cand.groupBy(*gkeys, "k", "below", bucket.alias("b")).agg(
             F.count("*").alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")

@@ -243,7 +243,7 @@ MARKET_PRICE_OHLC_HOURLY_SQL = f"""
 SELECT exchangeId, baseId, quoteId, date_trunc('hour', timezone('UTC', updated)) AS hour,
        arg_min(priceUsd, (updated, priceUsd)) AS open, max(priceUsd) AS high, min(priceUsd) AS low,
        arg_max(priceUsd, (updated, priceUsd)) AS close, CAST(count(*) AS BIGINT) AS snapshots
-FROM (SELECT DISTINCT exchangeId, baseId, quoteId, updated, priceUsd FROM markets
+FROM (SELECT DISTINCT * FROM markets
       WHERE {_KEYS_NOT_NULL} AND updated IS NOT NULL AND isfinite(priceUsd)) x
 GROUP BY ALL
 """
