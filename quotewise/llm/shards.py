@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quotewise.llm import text as words
 from quotewise.llm.tokens import tokenizer_path, word_ids
-from quotewise.session import work_dir
+from quotewise.session import materialise, work_dir
 
 ROUNDS = 4
 
@@ -46,8 +46,7 @@ def write_shards(
 
     The texts of each partition, each with ``end_id`` behind it, are one run of
     ids, cut into sequences; the last one is filled up with ``end_id``. Null
-    and empty texts are that id alone. ``docs`` is read twice, to count and to
-    write, and must deal its rows alike both times, as stored tables do.
+    and empty texts are that id alone.
     """
     file = tokenizer_path(tokenizer)
     source = words.numbered(docs, text=text).select("__text")
@@ -63,27 +62,31 @@ def write_shards(
         if rest:
             yield [rest + end * ((size - len(rest)) // 4)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(map(len, sequences(batches)))
-        yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()), "n": pa.array([n], pa.int64())})
-
-    counts = dict(source.mapInArrow(count, "part int, n long").collect())  # one row a task
-    parts, total = sorted(counts), sum(counts.values())
-    firsts = dict(zip(parts, np.cumsum([0, *(counts[p] for p in parts)]).tolist(), strict=False))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done = TaskContext.get().partitionId(), 0
         for found in sequences(batches):
-            slots = permute(np.arange(len(found)) + firsts[part] + done, total, key)
-            done += len(found)
             ids = [np.frombuffer(s, "<u4").astype("<u2").tobytes() for s in found]
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(ids, pa.binary())], names=["slot", "ids"])
-        if done != counts[part]:
-            raise RuntimeError("the documents were dealt differently when read again")
+            numbers = np.arange(done, done + len(ids))
+            done += len(ids)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(ids), part, np.int32)), pa.array(numbers), pa.array(ids, pa.binary())], names=["part", "n", "ids"]
+            )
+
+    stored = materialise(source.mapInArrow(number, "part int, n long, ids binary"), "sequences")
+    counts = dict(stored.groupBy("part").count().collect())  # one row a task
+    total, firsts = 0, {}
+    for part in sorted(counts):
+        firsts[part], total = total, total + counts[part]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = np.array([firsts[p] for p in batch.column("part").to_pylist()], np.int64)
+            slots = permute(first + batch.column("n").to_numpy(), total, key)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column("ids")], names=["slot", "ids"])
 
     n_shards = max(1, -(-total // per_shard))
     (
-        source.mapInArrow(place, "slot long, ids binary")
+        stored.mapInArrow(place, "slot long, ids binary")
         .withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
         .repartition(n_shards, "shard")
         .sortWithinPartitions("shard", "slot")
