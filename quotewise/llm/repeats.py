@@ -11,6 +11,9 @@ Within one anchor the order of the suffixes that start a byte further left is
 induced: it is that of the byte, then the order known so far. Common-prefix
 lengths are carried along. A string is repeated where the suffix it begins
 shares its whole length with a neighbour in that order.
+
+Anchors whose surroundings are all alike need no sorting. Those with very many
+different ones are dealt anew under longer anchors, again and again if need be.
 """
 
 from __future__ import annotations
@@ -24,9 +27,11 @@ from pyspark.sql import functions as F
 
 from quotewise.llm import text as words
 from quotewise.llm.matching import BITMAP_BITS, bitmap
-from quotewise.session import materialise
+from quotewise.session import broadcast_if_small, materialise
 
 OUTSIDE = b"\xff"  # in no UTF-8 text
+MAX_SHAPES = 1000  # different surroundings sorted as one group
+PARTS = 8  # into which the strings of a larger group are dealt
 
 
 def _least_in_windows(x: np.ndarray, width: int) -> np.ndarray:
@@ -111,22 +116,77 @@ def repeated_ranges(docs: DataFrame, *, text: str = "text", length: int = 400) -
             padded = OUTSIDE * span + (t or b"") + OUTSIDE * span
             rows.append(
                 [
-                    {"at": a - span, "gram": g, "around": padded[a : a + span + length]}
+                    {"at": a - span, "low": max(0, span - a), "high": min(span + length, len(t) - a + span), "gram": g, "around": padded[a : a + span + length]}
                     for a, g in zip(at[kept].tolist(), words.signed(h[kept]).tolist(), strict=True)
                 ]
             )
-        kind = pa.struct([("at", pa.int64()), ("gram", pa.int64()), ("around", pa.binary())])
+        kind = pa.struct([("at", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("gram", pa.int64()), ("around", pa.binary())])
         return {"anchors": pa.array(rows, pa.list_(kind))}
 
     placed = materialise(
-        words.map_texts(source, surroundings, "anchors array<struct<at bigint, gram bigint, around binary>>")
+        words.map_texts(source, surroundings, "anchors array<struct<at bigint, low int, high int, gram bigint, around binary>>")
         .select("text_key", F.inline("anchors"))
         .withColumn("shape", F.xxhash64("around")),
         "surroundings",
     )
-    # Dealt by anchor first: the bytes then cross the network once.
-    shapes = placed.repartition("gram").groupBy("gram", "shape").agg(F.first("around").alias("around"), F.count("*").alias("copies"))
-    ordered = shapes.sortWithinPartitions("gram", F.substring("around", span + 1, length))
+    found, starts = [], span + 1
+    while True:
+        shapes = materialise(
+            placed.groupBy("gram", "shape").agg(F.count("*").alias("copies"), F.first("low").alias("low"), F.first("high").alias("high")), "shapes"
+        )
+        grams = materialise(
+            shapes.groupBy("gram").agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).where("copies > 1").select("gram", "n"), "anchor-shapes"
+        )
+        # Surroundings that are all alike are repeated as a whole.
+        alike = shapes.join(grams.where("n = 1"), "gram", "left_semi").select("gram", "shape", "low", "high")
+        few = broadcast_if_small(grams.where(F.col("n").between(2, MAX_SHAPES)).select("gram"))
+        ranges = alike.unionByName(_sorted_ranges(placed.join(few, "gram", "left_semi"), length, starts))
+        found.append(
+            placed.select("text_key", "at", "gram", "shape")
+            .distinct()
+            .join(ranges, ["gram", "shape"])
+            .select("text_key", (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
+        )
+        many = grams.where(F.col("n") > MAX_SHAPES).select("gram")
+        if many.isEmpty():
+            break
+        placed, starts = _split(placed.join(broadcast_if_small(many), "gram", "left_semi"), length, starts)
+    every = found[0]
+    for part in found[1:]:
+        every = every.unionByName(part)
+    return every.groupBy("text_key").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
+
+
+def _split(placed: DataFrame, length: int, starts: int) -> tuple[DataFrame, int]:
+    """Deal the strings around frequent anchors anew, by where they start.
+
+    All strings that start in one part share the bytes between the last start
+    and the first end, and these are their new anchor. Parts shrink until a
+    string is its own anchor, so no group stays large.
+    """
+    width = -(-starts // PARTS)
+    firsts = sorted({min(i, starts - width) for i in range(0, starts, width)})
+    size = width - 1 + length
+    parts = (
+        placed.withColumn("first", F.explode(F.array(*map(F.lit, firsts))))
+        .withColumn("core", F.expr(f"substring(around, first + {width}, {length - width + 1})"))
+        .select(
+            "text_key",
+            (F.col("at") + F.col("first")).alias("at"),
+            F.greatest(F.col("low") - F.col("first"), F.lit(0)).alias("low"),
+            F.least(F.col("high") - F.col("first"), F.lit(size)).alias("high"),
+            F.xxhash64("gram", "first", "core").alias("gram"),
+            F.expr(f"substring(around, first + 1, {size})").alias("around"),
+        )
+        .where(F.col("high") - F.col("low") >= length)
+    )
+    return parts.withColumn("shape", F.xxhash64("around")), width
+
+
+def _sorted_ranges(placed: DataFrame, length: int, starts: int) -> DataFrame:
+    """Ranges (gram, shape, low, high) of repeated strings, by induced sorting."""
+    shapes = placed.groupBy("gram", "shape").agg(F.first("around").alias("around"), F.count("*").alias("copies"))
+    ordered = shapes.repartition("gram").sortWithinPartitions("gram", F.substring("around", starts, length))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -152,18 +212,11 @@ def repeated_ranges(docs: DataFrame, *, text: str = "text", length: int = 400) -
         row, low = np.nonzero(edges == 1)
         high = np.nonzero(edges == -1)[1]
         yield pa.RecordBatch.from_arrays(
-            [rows["gram"].combine_chunks().take(pa.array(row)), rows["shape"].combine_chunks().take(pa.array(row)), pa.array(low), pa.array(high - 1 + length)],
+            [rows["gram"].combine_chunks().take(pa.array(row)), rows["shape"].combine_chunks().take(pa.array(row)), pa.array(low, pa.int32()), pa.array(high - 1 + length, pa.int32())],
             names=["gram", "shape", "low", "high"],
         )
 
-    ranges = ordered.mapInArrow(sort, "gram long, shape long, low long, high long")
-    return (
-        placed.select("text_key", "at", "gram", "shape")
-        .distinct()
-        .join(ranges, ["gram", "shape"])
-        .groupBy("text_key")
-        .agg(F.collect_set(F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))).alias("ranges"))
-    )
+    return ordered.mapInArrow(sort, "gram long, shape long, low int, high int")
 
 
 def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:

@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import pytest
+
+from quotewise.llm import repeats
 from quotewise.llm.repeats import remove_repeats
 
 
@@ -18,7 +21,9 @@ def plain(texts, length):
         yield len(t), len(gone), spans, bytes(b for i, b in enumerate(t) if i not in gone)
 
 
-def test_removal_matches_a_plain_search(spark):
+@pytest.mark.parametrize("max_shapes", [repeats.MAX_SHAPES, 2])
+def test_removal_matches_a_plain_search(spark, monkeypatch, max_shapes):
+    monkeypatch.setattr(repeats, "MAX_SHAPES", max_shapes)
     # Made-up texts over few letters, with shared passages cut at any place.
     rng = random.Random(11)
     say = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
