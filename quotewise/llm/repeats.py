@@ -30,7 +30,7 @@ from quotewise.llm.matching import BITMAP_BITS, bitmap
 from quotewise.session import broadcast_if_small, materialise
 
 OUTSIDE = b"\xff"  # in no UTF-8 text
-MAX_SHAPES = 1000  # different surroundings sorted as one group
+MAX_SHAPES = 4000  # different surroundings sorted as one group
 PARTS = 8  # into which the strings of a larger group are dealt
 
 
@@ -129,35 +129,45 @@ def repeated_ranges(docs: DataFrame, *, text: str = "text", length: int = 400) -
         .withColumn("shape", F.xxhash64("around")),
         "surroundings",
     )
-    found, starts = [], span + 1
-    while True:
-        shapes = materialise(
-            placed.groupBy("gram", "shape").agg(F.count("*").alias("copies"), F.first("low").alias("low"), F.first("high").alias("high")), "shapes"
-        )
-        grams = materialise(
-            shapes.groupBy("gram").agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).where("copies > 1").select("gram", "n"), "anchor-shapes"
-        )
-        # Surroundings that are all alike are repeated as a whole.
-        alike = shapes.join(grams.where("n = 1"), "gram", "left_semi").select("gram", "shape", "low", "high")
-        few = broadcast_if_small(grams.where(F.col("n").between(2, MAX_SHAPES)).select("gram"))
-        ranges = alike.unionByName(_sorted_ranges(placed.join(few, "gram", "left_semi"), length, starts))
-        found.append(
-            placed.select("text_key", "at", "gram", "shape")
-            .distinct()
-            .join(ranges, ["gram", "shape"])
-            .select("text_key", (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
+    ranges = _repeated_ranges(placed.withColumn("copies", F.lit(1).cast("long")), length, span + 1)
+    return (
+        placed.select("text_key", "at", "gram", "shape")
+        .distinct()
+        .join(ranges, ["gram", "shape"])
+        .groupBy("text_key")
+        .agg(F.collect_set(F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))).alias("ranges"))
+    )
+
+
+def _repeated_ranges(placed: DataFrame, length: int, starts: int) -> DataFrame:
+    """Ranges (gram, shape, low, high) of repeated strings within surroundings.
+
+    ``placed`` has the anchor (gram), the bytes around it with their hash
+    (shape), their number of copies, and which of them lie in the text.
+    """
+    inside = [F.sum("copies").alias("copies"), F.first("low").alias("low"), F.first("high").alias("high")]
+    shapes = materialise(placed.groupBy("gram", "shape").agg(*inside), "shapes")
+    grams = materialise(
+        shapes.groupBy("gram").agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).where("copies > 1").select("gram", "n"), "anchor-shapes"
+    )
+    # Surroundings that are all alike are repeated as a whole.
+    alike = shapes.join(grams.where("n = 1"), "gram", "left_semi").select("gram", "shape", "low", "high")
+    few = broadcast_if_small(grams.where(F.col("n").between(2, MAX_SHAPES)).select("gram"))
+    ranges = alike.unionByName(_sorted_ranges(placed.join(few, "gram", "left_semi"), length, starts))
+    many = grams.where(F.col("n") > MAX_SHAPES).select("gram")
+    if many.isEmpty():
+        return ranges
+    frequent = placed.join(broadcast_if_small(many), "gram", "left_semi").groupBy("gram", "shape").agg(F.first("around").alias("around"), *inside)
+    parts, width = _split(materialise(frequent, "frequent"), length, starts)
+    within = parts.select("of_gram", "of_shape", "first", "gram", "shape").join(_repeated_ranges(parts, length, width), ["gram", "shape"])
+    return ranges.unionByName(
+        within.select(
+            F.col("of_gram").alias("gram"), F.col("of_shape").alias("shape"), (F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high")
         )
-        many = grams.where(F.col("n") > MAX_SHAPES).select("gram")
-        if many.isEmpty():
-            break
-        placed, starts = _split(placed.join(broadcast_if_small(many), "gram", "left_semi"), length, starts)
-    every = found[0]
-    for part in found[1:]:
-        every = every.unionByName(part)
-    return every.groupBy("text_key").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
+    )
 
 
-def _split(placed: DataFrame, length: int, starts: int) -> tuple[DataFrame, int]:
+def _split(frequent: DataFrame, length: int, starts: int) -> tuple[DataFrame, int]:
     """Deal the strings around frequent anchors anew, by where they start.
 
     All strings that start in one part share the bytes between the last start
@@ -168,14 +178,15 @@ def _split(placed: DataFrame, length: int, starts: int) -> tuple[DataFrame, int]
     firsts = sorted({min(i, starts - width) for i in range(0, starts, width)})
     size = width - 1 + length
     parts = (
-        placed.withColumn("first", F.explode(F.array(*map(F.lit, firsts))))
-        .withColumn("core", F.expr(f"substring(around, first + {width}, {length - width + 1})"))
+        frequent.withColumn("first", F.explode(F.array(*map(F.lit, firsts))))
         .select(
-            "text_key",
-            (F.col("at") + F.col("first")).alias("at"),
+            F.col("gram").alias("of_gram"),
+            F.col("shape").alias("of_shape"),
+            "first",
+            "copies",
             F.greatest(F.col("low") - F.col("first"), F.lit(0)).alias("low"),
             F.least(F.col("high") - F.col("first"), F.lit(size)).alias("high"),
-            F.xxhash64("gram", "first", "core").alias("gram"),
+            F.xxhash64("gram", "first", F.expr(f"substring(around, first + {width}, {length - width + 1})")).alias("gram"),
             F.expr(f"substring(around, first + 1, {size})").alias("around"),
         )
         .where(F.col("high") - F.col("low") >= length)
@@ -185,7 +196,7 @@ def _split(placed: DataFrame, length: int, starts: int) -> tuple[DataFrame, int]
 
 def _sorted_ranges(placed: DataFrame, length: int, starts: int) -> DataFrame:
     """Ranges (gram, shape, low, high) of repeated strings, by induced sorting."""
-    shapes = placed.groupBy("gram", "shape").agg(F.first("around").alias("around"), F.count("*").alias("copies"))
+    shapes = placed.groupBy("gram", "shape").agg(F.first("around").alias("around"), F.sum("copies").alias("copies"))
     ordered = shapes.repartition("gram").sortWithinPartitions("gram", F.substring("around", starts, length))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
