@@ -8,59 +8,82 @@ connector on the classpath the same jobs read ``format("kafka")`` instead.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quotewise.feeds import MESSAGE_SCHEMA
 
 _FRAME = ["topic", "partition", "offset", "timestamp", "value"]
 
 
-def write_topic_folder(messages: DataFrame, folder: str, files_per_topic: int = 1) -> str:
+def write_topic_folder(messages: DataFrame, folder: str) -> str:
     """Append messages to a topic folder, one sub-folder per topic.
 
-    Messages are laid out in (partition, offset) order so that files hold
-    consecutive offsets, as a broker would deliver them.  Returns ``folder``.
+    Every task writes its own files.  Returns ``folder``.
     """
-    frame = messages.select(*_FRAME)
-    (
-        frame.repartitionByRange(max(1, files_per_topic), "topic", "partition", "offset")
-        .sortWithinPartitions("topic", "partition", "offset")
-        .write.mode("append")
-        .partitionBy("topic")
-        .parquet(folder)
-    )
+    messages.select(*_FRAME).write.mode("append").partitionBy("topic").parquet(folder)
     return folder
 
 
+def with_delivery(messages: DataFrame, deliveries: int) -> DataFrame:
+    """Add ``_delivery``, from 0: the slice of its topic partition's offset
+    range that a message falls in, like successive polls of a broker."""
+    key = ["topic", "partition"]
+    ranges = messages.groupBy(*key).agg(F.min("offset").alias("_low"), F.max("offset").alias("_high"))
+    share = (F.col("offset") - F.col("_low")) / (F.col("_high") - F.col("_low") + 1)
+    return (
+        messages.join(ranges, key, "left")
+        .withColumn("_delivery", F.coalesce(F.floor(share * deliveries), F.lit(0)))
+        .drop("_low", "_high")
+    )
+
+
 def land_in_batches(messages: DataFrame, folder: str, batches: int) -> str:
     """Replay stored messages into a topic folder as ``batches`` deliveries.
 
-    Deliveries are cut by offset range within each topic partition, so each
-    carries the next slice of every partition, like successive polls of a
-    broker.  Each delivery is a separate append (newer files), so a stream
-    reading the folder with ``maxFilesPerTrigger`` sees several micro-batches
-    in delivery order.  Returns ``folder``.
+    Each delivery is a separate append of all tasks (newer files), so a stream
+    that reads the folder with ``maxFilesPerTrigger`` takes them in order.
+    Returns ``folder``.
     """
-    frame = messages.select(*_FRAME)
-    order = Window.partitionBy("topic", "partition").orderBy("offset")
-    cut = frame.withColumn("_delivery", F.ntile(batches).over(order)).persist()
-    try:
-        for i in range(1, batches + 1):
-            (
-                cut.where(F.col("_delivery") == i)
-                .drop("_delivery")
-                .repartition(1)
-                .write.mode("append")
-                .partitionBy("topic")
-                .parquet(folder)
-            )
-    finally:
-        cut.unpersist()
+    cut = with_delivery(messages.select(*_FRAME), batches)
+    for i in range(batches):
+        write_topic_folder(cut.where(F.col("_delivery") == i), folder)
     return folder
 
 
+def publish(messages: DataFrame, folder: str | None = None, kafka: dict[str, str] | None = None) -> None:
+    """Publish messages (topic, value and any other columns).
+
+    With ``kafka`` options (``kafka.bootstrap.servers`` and so on) they go to a
+    broker.  Otherwise they are appended to a topic folder and get what a broker
+    would add: partition, offset and timestamp.  Offsets start from the time of
+    publishing, so those of a later call are greater.
+    """
+    value = F.col("value").cast("binary")
+    if kafka is not None:
+        messages.select("topic", value.alias("value")).write.format("kafka").options(**kafka).save()
+        return
+    first = int(time.time() * 1000) << 22
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    (
+        messages.withColumns(
+            {"value": value, "partition": F.spark_partition_id(), "offset": place + F.lit(first), "timestamp": F.current_timestamp()}
+        )
+        .write.mode("append")
+        .partitionBy("topic")
+        .parquet(folder)
+    )
+
+
+def read_stored_stream(spark: SparkSession, path: str, topics: list[str] | None = None) -> DataFrame:
+    """Stream a stored table of messages, a file or a folder, without copying it."""
+    # A plain path must be a folder; a pattern may match a single file.
+    stored = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
+    return stored.where(F.col("topic").isin(topics)) if topics else stored
+
+
 def read_topics_stream(
     spark: SparkSession,
     folder: str,

@@ -1,11 +1,13 @@
 """Endpoint response handling and streaming restarts on small made-up input."""
 
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from quotewise.feeds import MARKETS
+from quotewise.feeds import FEEDS, MARKETS
 from quotewise.operators.responses import classify, to_messages
+from quotewise.plans import acquisition, streams
 from quotewise.session import work_dir
 from quotewise.sources.topics import land_in_batches, read_topics_stream
 from quotewise.streaming.ingest import start_ingest
@@ -65,3 +67,22 @@ def test_ingest_restart_neither_loses_nor_repeats(spark):
     out = read_batches(spark, table, MARKETS.staging_schema())
     assert out.count() == 30
     assert out.select("baseId").distinct().count() == 30
+
+
+def test_published_responses_can_be_ingested(spark, tmp_path):
+    # Invented responses: two fetches with the same body, each record its own message.
+    body = '{"data":[{"id":"a","rank":"1"},{"id":"b","rank":"2"}],"timestamp":1717200000000}'
+    rows = [(i, "assets", 200, body) for i in range(2)]
+    spark.createDataFrame(rows, "response_id long, feed string, status_code int, body string").write.parquet(str(tmp_path / "api_responses.parquet"))
+    for _ in range(2):
+        acquisition.publish_feeds(spark, str(tmp_path), str(tmp_path / "topics"))
+    table = str(tmp_path / "table")
+    stream = read_topics_stream(spark, str(tmp_path / "topics"), ["assets"])
+    start_ingest(stream, "assets", table, str(tmp_path / "ckpt"), year=None, trigger={"availableNow": True}).awaitTermination()
+    staged = read_batches(spark, table, FEEDS["assets"].staging_schema())
+    assert {r["rank"]: r["count"] for r in staged.groupBy("rank").count().collect()} == {1: 4, 2: 4}
+
+
+def test_snapshots_stay_whole_over_several_deliveries(spark, data_root):
+    found = [Counter(streams.stream_dedup_markets(spark, f"{data_root}/sf0.001", n).collect()) for n in (1, 4)]
+    assert found[0] == found[1] and found[0]
