@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from quotewise.functions.casts import is_finite
 from quotewise.functions.ordering import keys_not_null, pick_greatest
 from quotewise.operators.snapshots import MARKET_KEY, latest_markets
+from quotewise.session import materialise
 
 
 def exchange_market_summary(markets: DataFrame) -> DataFrame:
@@ -43,15 +44,30 @@ def top_assets_by_market_cap(assets: DataFrame, n: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("position"), "id", "market_cap_usd")
 
 
-def asset_rank_recompute(assets: DataFrame) -> DataFrame:
-    """Rank by best finite market cap beside the smallest reported rank.
+def ranks(rows: DataFrame, column: str, alias: str) -> DataFrame:
+    """Each distinct ``column`` and its rank from the largest; equal rows share one.
 
-    The dense ordering runs over one row per asset id, not per snapshot.
+    Ranges of the values are ranked apart, each from the number of rows in the
+    ranges above it, so no task orders all rows.
     """
+    counts = rows.groupBy(column).agg(F.count("*").alias("_n"))
+    ranged = materialise(
+        counts.repartitionByRange(F.desc(column)).withColumn("_range", F.spark_partition_id()), "ranges"
+    )
+    above = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.sum("_n").alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(above), F.lit(0)).alias("_above")
+    )
+    within = Window.partitionBy("_range").orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, -1)
+    larger = F.col("_above") + F.coalesce(F.sum("_n").over(within), F.lit(0))
+    return ranged.join(starts, "_range").select(column, (larger + 1).cast("int").alias(alias))
+
+
+def asset_rank_recompute(assets: DataFrame) -> DataFrame:
+    """Rank by best finite market cap beside the smallest reported rank."""
     caps = best_market_cap(assets)
     reported = assets.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("rank").alias("reported_rank"))
-    w = Window.orderBy(F.desc("market_cap_usd"))
-    ranked = caps.withColumn("computed_rank", F.rank().over(w).cast("int"))
+    ranked = caps.join(ranks(caps, "market_cap_usd", "computed_rank"), "market_cap_usd")
     return ranked.join(reported, "id", "left").select(
         "id", "market_cap_usd", "computed_rank", F.col("reported_rank").cast("int")
     )

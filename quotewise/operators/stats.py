@@ -5,9 +5,8 @@ each round buckets the values still in play into a fixed number of ranges
 per group (a partial aggregate, so hot groups shuffle only bucket counts),
 picks the bucket holding rank k, and narrows to it.  When a group's bucket
 holds one distinct value, or few enough rows to rank directly, the value is
-read off.  Rounds cut lineage through the shared checkpoint folder, and the
-per-group state joins the values by broadcast only while its row count is
-under a checked bound.
+read off.  Each round stores the per-group state as a table, whose measured
+size decides how Spark joins it with the values.
 """
 
 from __future__ import annotations
@@ -16,19 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quotewise.session import cut_lineage
+from quotewise.session import materialise
 
 #: Buckets per group and round.
 BUCKETS = 1024
 #: A bucket with at most this many rows is ranked directly.
 DIRECT_RANK_ROWS = 50_000
-#: Largest state (groups x targets) joined by broadcast.
-BROADCAST_STATE_ROWS = 2_000_000
-
-
-def _join_state(values: DataFrame, state: DataFrame, keys: list[str], state_rows: int) -> DataFrame:
-    side = F.broadcast(state) if state_rows <= BROADCAST_STATE_ROWS else state
-    return values.join(side, keys, "inner")
 
 
 def kth_smallest(values: DataFrame, keys: list[str], value: str, targets: DataFrame) -> DataFrame:
@@ -40,11 +32,12 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, targets: DataFr
     """
     vals = values.select(*keys, F.col(value).cast("double").alias("_v"))
     bounds = vals.groupBy(*keys).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-    state = cut_lineage(
+    state = materialise(
         targets.select(*keys, "tid", "k")
         .join(bounds, keys, "inner")
         .withColumn("below", F.lit(0).cast("bigint"))
-        .withColumn("answer", F.when(F.col("lo") == F.col("hi"), F.col("lo")))
+        .withColumn("answer", F.when(F.col("lo") == F.col("hi"), F.col("lo"))),
+        "ranges",
     )
     gkeys = keys + ["tid"]
     done = []
@@ -52,10 +45,9 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, targets: DataFr
         solved = state.where(F.col("answer").isNotNull()).select(*gkeys, F.col("answer").alias("value"))
         done.append(solved)
         active = state.where(F.col("answer").isNull()).drop("answer")
-        n_active = active.count()
-        if n_active == 0:
+        if active.isEmpty():
             break
-        cand = _join_state(vals, active, keys, n_active).where(
+        cand = vals.join(active, keys).where(
             F.col("_v").between(F.col("lo"), F.col("hi"))
         )
         # Halved, so that the width of any finite range is finite: each round
@@ -83,11 +75,10 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, targets: DataFr
                 "c",
             )
         )
-        pick = cut_lineage(pick)
+        pick = materialise(pick, "picked")
         small = pick.where((F.col("c") <= DIRECT_RANK_ROWS) & (F.col("lo") < F.col("hi")))
-        n_small = small.count()
-        if n_small:
-            rows = _join_state(vals, small.drop("c"), keys, n_small).where(
+        if not small.isEmpty():
+            rows = vals.join(small.drop("c"), keys).where(
                 F.col("_v").between(F.col("lo"), F.col("hi"))
             )
             order = Window.partitionBy(*gkeys).orderBy("_v")
@@ -95,10 +86,11 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, targets: DataFr
             done.append(
                 ranked.where(F.col("_pos") == F.col("k")).select(*gkeys, F.col("_v").alias("value"))
             )
-        state = cut_lineage(
+        state = materialise(
             pick.where(~((F.col("c") <= DIRECT_RANK_ROWS) & (F.col("lo") < F.col("hi"))))
             .drop("c")
-            .withColumn("answer", F.when(F.col("lo") == F.col("hi"), F.col("lo")))
+            .withColumn("answer", F.when(F.col("lo") == F.col("hi"), F.col("lo"))),
+            "ranges",
         )
     out = done[0]
     for d in done[1:]:

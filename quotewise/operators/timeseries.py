@@ -1,9 +1,9 @@
 """Message-history operators: versioned history, as-of join, 24-hour change.
 
 All order messages by (timestamp, partition, offset) within an asset id.
-They run as windows partitioned by the asset id over a union of events, so
-each id's history is sorted once (spilling if large) and no pairs are
-formed.
+They run as windows over a union of events, so no pairs are formed. An id's
+history is sorted day by day, each day starting from what the days before it
+left, so that a frequent id is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,10 +14,31 @@ from pyspark.sql.window import Window
 
 from quotewise.functions.casts import is_finite, lenient_double, lenient_int
 from quotewise.operators.quality import parsed_messages
+from quotewise.session import materialise
 
 ORDER = ["timestamp", "partition", "offset"]
 
 
+def last_seen(events: DataFrame, key: str, order: list[str], value: str, alias: str, itself: bool = True) -> DataFrame:
+    """Add the last non-null ``value`` of the same ``key`` up to each event.
+
+    ``order`` starts with a timestamp. ``itself=False`` leaves out the event's
+    own value.
+    """
+    events = events.withColumn("_day", F.to_date(order[0]))
+    within = Window.partitionBy(key, "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if itself else -1)
+    before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.when(F.col(value).isNotNull(), F.struct(*order))
+    days = events.groupBy(key, "_day").agg(F.max_by(value, place).alias("_end"))
+    starts = days.select(key, "_day", F.last("_end", ignorenulls=True).over(before).alias("_start"))
+    return (
+        events.withColumn(alias, F.last(value, ignorenulls=True).over(within))
+        .join(starts, [key, "_day"], "left")
+        .withColumn(alias, F.coalesce(alias, "_start"))
+        .drop("_day", "_start")
+    )
+
+
 def asset_history_scd(messages: DataFrame) -> DataFrame:
     """Versions of each asset's (symbol, name, rank) with validity intervals."""
     rows = parsed_messages(messages, ["assets"]).select(
@@ -27,20 +48,29 @@ def asset_history_scd(messages: DataFrame) -> DataFrame:
         lenient_int("f_rank").alias("rank"),
         *ORDER,
     ).where(F.col("id").isNotNull())
-    w = Window.partitionBy("id").orderBy(*ORDER)
-    prev = F.lag(F.struct("symbol", "name", "rank")).over(w)
-    cur = F.struct("symbol", "name", "rank")
-    changed = F.when(prev.isNull() | ~prev.eqNullSafe(cur), 1).otherwise(0)
-    marked = rows.withColumn("_chg", changed).where(F.col("_chg") == 1)
-    wv = Window.partitionBy("id").orderBy(*ORDER)
-    return marked.select(
+    seen = last_seen(rows.withColumn("_now", F.struct("symbol", "name", "rank")), "id", ORDER, "_now", "_before", itself=False)
+    changed = seen.where(~F.col("_now").eqNullSafe(F.col("_before"))).drop("_now", "_before")
+    versions = materialise(changed.withColumn("_day", F.to_date("timestamp")), "versions")
+    by_day = Window.partitionBy("id").orderBy("_day")
+    days = versions.groupBy("id", "_day").agg(F.count("*").alias("_n"), F.min("timestamp").alias("_first")).select(
         "id",
-        F.row_number().over(wv).cast("int").alias("version"),
-        "symbol",
-        "name",
-        "rank",
-        F.col("timestamp").alias("valid_from"),
-        F.lead("timestamp").over(wv).alias("valid_to"),
+        "_day",
+        (F.sum("_n").over(by_day) - F.col("_n")).alias("_earlier"),
+        F.lead("_first").over(by_day).alias("_next"),
+    )
+    within = Window.partitionBy("id", "_day").orderBy(*ORDER)
+    return (
+        versions.withColumns({"_number": F.row_number().over(within), "_until": F.lead("timestamp").over(within)})
+        .join(days, ["id", "_day"])
+        .select(
+            "id",
+            (F.col("_number") + F.col("_earlier")).cast("int").alias("version"),
+            "symbol",
+            "name",
+            "rank",
+            F.col("timestamp").alias("valid_from"),
+            F.coalesce("_until", "_next").alias("valid_to"),
+        )
     )
 
 
@@ -70,10 +100,7 @@ def asof_market_asset_join(messages: DataFrame) -> DataFrame:
         F.lit(None).cast("struct<asset_offset:bigint,asset_time:timestamp,asset_price_usd:double>").alias("_asset"),
         lenient_double("f_priceUsd").alias("market_price_usd"),
     )
-    w = Window.partitionBy("_id").orderBy("timestamp", "_kind", "partition", "offset").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    filled = assets.unionByName(markets).withColumn("_m", F.last("_asset", ignorenulls=True).over(w))
+    filled = last_seen(assets.unionByName(markets), "_id", ["timestamp", "_kind", "partition", "offset"], "_asset", "_m")
     return filled.where(F.col("_kind") == 1).select(
         "partition",
         "offset",
@@ -110,10 +137,7 @@ def price_change_recompute(messages: DataFrame, hours: int = 24) -> DataFrame:
         "id", (F.col("timestamp") - shift).alias("_t"), F.lit(1).alias("_kind"), "partition", "offset",
         F.lit(None).cast("double").alias("_p"), "timestamp", "price_usd", "reported_change",
     )
-    w = Window.partitionBy("id").orderBy("_t", "_kind", "partition", "offset").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    filled = points.unionByName(probes).withColumn("price_24h_ago", F.last("_p", ignorenulls=True).over(w))
+    filled = last_seen(points.unionByName(probes), "id", ["_t", "_kind", "partition", "offset"], "_p", "price_24h_ago")
     return filled.where(F.col("_kind") == 1).select(
         "partition",
         "offset",

@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotewise.feeds import FEEDS
+from quotewise.session import materialise
+
 FETCH_SCHEMA = (
     "feed string, url string, fetched_at timestamp, status_code int, body string, error string"
 )
@@ -69,37 +72,27 @@ def endpoint_table(responses: DataFrame) -> DataFrame:
     return responses.select("feed", "url").where(F.col("url").isNotNull()).distinct()
 
 
-#: Largest endpoint list a poll stream embeds in its plan.
-MAX_POLLED_ENDPOINTS = 10_000
-
-
 def poll_stream(
-    spark: SparkSession,
-    endpoints: DataFrame,
-    ticks_per_second: int = 1,
-    timeout: float = 10.0,
+    spark: SparkSession, endpoints: DataFrame, ticks: int | None = None, timeout: float = 10.0, parallelism: int | None = None
 ) -> DataFrame:
-    """Endless stream of fetches of every endpoint, once per tick.
+    """Stream of fetches of every endpoint (feed, url), once per micro-batch.
 
-    The endpoint list is small and bounded (checked against
-    ``MAX_POLLED_ENDPOINTS``), so it is embedded in the plan as a literal
-    array and each tick row explodes into one fetch per endpoint.
+    The query's trigger sets the time between ticks. ``ticks`` ends the fetching
+    after so many. Each tick is joined with the endpoints of the known feeds,
+    which are dealt to ``parallelism`` tasks (by default one per core).
     """
-    eps = endpoints.select("feed", "url").distinct().limit(MAX_POLLED_ENDPOINTS + 1).collect()
-    if len(eps) > MAX_POLLED_ENDPOINTS:
-        raise ValueError(f"more than {MAX_POLLED_ENDPOINTS} endpoints to poll")
-    listed = F.array(*[F.struct(F.lit(r.feed).alias("feed"), F.lit(r.url).alias("url")) for r in eps])
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", ticks_per_second).load()
-    per_fetch = ticks.select(F.col("value").alias("tick"), F.explode(listed).alias("ep")).select(
-        "tick", "ep.feed", "ep.url"
-    )
-    fetched_schema = "tick bigint, " + FETCH_SCHEMA
-    inner = _fetch_batches(timeout)
+    stored = materialise(endpoints.select("feed", "url").distinct(), "endpoints")
+    tick = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    if ticks is not None:
+        tick = tick.where(F.col("value") < ticks)
+    asked = tick.select(F.col("value").alias("tick"), F.explode(F.lit(list(FEEDS))).alias("feed"))
+    dealt = asked.join(stored, "feed").repartition(parallelism or spark.sparkContext.defaultParallelism, "url")
+    fetch_batch = _fetch_batches(timeout)
 
     def with_tick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for res in inner(iter([pdf[["feed", "url"]]])):
+            for res in fetch_batch(iter([pdf[["feed", "url"]]])):
                 res.insert(0, "tick", pdf["tick"].to_numpy())
                 yield res
 
-    return per_fetch.mapInPandas(with_tick, fetched_schema)
+    return dealt.mapInPandas(with_tick, "tick bigint, " + FETCH_SCHEMA)

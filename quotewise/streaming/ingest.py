@@ -81,10 +81,13 @@ def start_ingest_all(
     checkpoint: str,
     year: int | None = DEFAULT_YEAR,
     trigger: dict | None = None,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """One read of all topics; each micro-batch is routed to the four staging
-    tables (``<tables_dir>/<feed>``), each batch written idempotently."""
-    deduped = dedupe_messages(stream)
+    tables (``<tables_dir>/<feed>``), each batch written idempotently.
+
+    ``dedupe=False`` suits topics that store no message twice."""
+    deduped = dedupe_messages(stream) if dedupe else stream
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
