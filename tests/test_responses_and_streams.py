@@ -1,6 +1,7 @@
 """Endpoint response handling and streaming restarts on small made-up input."""
 
 import json
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -60,8 +61,13 @@ def test_ingest_restart_neither_loses_nor_repeats(spark):
     def stream():
         return read_topics_stream(spark, f"{base}/topics", ["markets"], max_files_per_trigger=1)
 
-    q1 = start_ingest(stream(), "markets", table, ckpt, trigger={"availableNow": True})
-    q1.awaitTermination()
+    # The first run stops after one of three deliveries.
+    q1 = start_ingest(stream(), "markets", table, ckpt, trigger={"processingTime": "1 hour"})
+    while not q1.lastProgress:
+        assert q1.isActive
+        time.sleep(0.1)
+    q1.stop()
+    assert 0 < read_batches(spark, table, MARKETS.staging_schema()).count() < 30
     q2 = start_ingest(stream(), "markets", table, ckpt, trigger={"availableNow": True})
     q2.awaitTermination()
     out = read_batches(spark, table, MARKETS.staging_schema())
