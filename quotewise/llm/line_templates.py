@@ -4,6 +4,7 @@ A line's path in the tree is its number of words and its first two words;
 words with digits are variable fields from the start. Within a leaf, a word
 that few lines have at its place is a variable field too, and what remains is
 the line's template. Templates found in enough unrelated documents are dropped.
+Short lines have no variable fields: they recur word for word or not at all.
 
 Copies of one document share all their lines, which says nothing about those
 lines. Each line comes with MinHash samples of the rest of its document; where
@@ -72,8 +73,8 @@ def recurring_lines(
 ) -> DataFrame:
     """Lines to drop: text_key (MD5 of the text) and lines, their numbers from 0.
 
-    A template needs ``min_words`` words, a share ``min_fixed`` of them fixed,
-    and ``min_documents`` unrelated documents.
+    A template needs a share ``min_fixed`` of its words fixed, all of them if it
+    has fewer than ``min_words``, and ``min_documents`` unrelated documents.
     """
     source = words.numbered(docs, text=text).withColumn("text_key", F.md5("__text")).drop(words.ROW)
 
@@ -90,9 +91,11 @@ def recurring_lines(
         doc, line, first, leaf, found = _masked_lines(texts)
         last = np.append(first[1:], len(found.hashes))
         bits = np.unpackbits(frequent.value).view(bool)
+        variable = np.concatenate([[0], np.cumsum(found.hashes == VARIABLE)])
+        possible = (last - first >= min_words) | (variable[last] == variable[first])
         rows: list[list[dict]] = [[] for _ in texts]
         known, around = -1, None
-        for i in np.flatnonzero(bits[(leaf >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)] & (last - first >= min_words)):
+        for i in np.flatnonzero(bits[(leaf >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)] & possible):
             if doc[i] != known:
                 known = doc[i]
                 around = _Around(found.hashes[found.first[known] : found.first[known + 1]])
@@ -127,7 +130,7 @@ def recurring_lines(
             F.count("lines").alias("n_fixed"),
             F.count("*").alias("n_words"),
         )
-        .where(F.col("n_fixed") >= min_fixed * F.col("n_words"))
+        .where(F.col("n_fixed") >= F.when(F.col("n_words") < min_words, 1.0).otherwise(min_fixed) * F.col("n_words"))
         .select("leaf", "shape", "template")
     )
     with_template = materialise(

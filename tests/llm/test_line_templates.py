@@ -5,6 +5,17 @@ import random
 from quotewise.llm.line_templates import drop_recurring_lines
 
 
+def sayer(seed):
+    """A function that makes up texts of n random words."""
+    rng = random.Random(seed)
+    return lambda n: " ".join("w" + "".join(chr(97 + rng.randrange(26)) for _ in range(4)) for _ in range(n))
+
+
+def kept_texts(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
+
 def test_templates_across_documents(spark):
     # Made-up pages: a notice with changing fields in unrelated texts, and many
     # copies of one text that has no such line.
@@ -23,3 +34,12 @@ def test_templates_across_documents(spark):
         wanted = text if len(kept) == len(lines) else "\n".join(kept)
         assert got[key] == (wanted, len(lines) - len(kept)), key
     assert drop_recurring_lines(table.limit(0)).count() == 0
+
+
+def test_short_lines_recur_word_for_word(spark):
+    # Made-up pages; the last two lines of each differ in a word or a number.
+    say = sayer(1)
+    pages = [(say(60), f"Written by {say(1)}\nPage {i}") for i in range(6)]
+    texts = [f"All rights reserved.\n{body}\nMore\nRead on\n{end}" for body, end in pages]
+    assert kept_texts(spark, texts) == [f"{body}\n{end}" for body, end in pages]
+    assert kept_texts(spark, texts[:4]) == texts[:4]
