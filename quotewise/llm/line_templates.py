@@ -7,18 +7,22 @@ the line's template. Templates found in enough unrelated documents are dropped.
 Short lines have no variable fields: they recur word for word or not at all.
 
 Copies of one document share all their lines, which says nothing about those
-lines. Each line comes with MinHash samples of the rest of its document; where
-others with the same template share more than two of them, it does not count.
+lines. Each line comes with MinHash samples of the rest of its document;
+documents with the same template that share more than two of them are linked,
+and each group of linked documents counts once.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.llm import text as words
+from quotewise.llm.components import components
 from quotewise.llm.matching import BITMAP_BITS, bitmap
 from quotewise.session import materialise
 
@@ -28,6 +32,9 @@ N_SAMPLES = 8
 MAX_SHARED = 2
 VARIABLE = np.uint64(0)
 
+#: Two documents are linked if they share the samples at any of these places.
+LINKING = list(combinations(range(N_SAMPLES), MAX_SHARED + 1))
+
 
 def _masked_lines(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, words.Words]:
     """For each non-blank line: its document, number there, first word and leaf."""
@@ -68,6 +75,36 @@ class _Around:
         return words.signed(np.minimum(self.before[:, before], self.after[:, after])).tolist()
 
 
+def _in_enough_groups(nodes: DataFrame, linking: list[tuple[int, ...]], min_documents: int) -> DataFrame:
+    """The nodes of templates that keep ``min_documents`` groups when nodes are
+    linked that share the samples at any of the given places."""
+    keys = [F.xxhash64("leaf", "template", F.lit(n), *[F.col("samples")[i] for i in at]) for n, at in enumerate(linking)]
+    keyed = nodes.select("node", F.explode(F.array(*keys)).alias("key"))
+    centres = keyed.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
+    linked = components(keyed.join(centres, "key").select(F.col("node").alias("a"), "b"))
+    # Each group has one node that is linked to no smaller one.
+    groups = nodes.join(linked.select(F.col("a").alias("node")), "node", "left_anti").groupBy("leaf", "template").count()
+    return nodes.join(groups.where(F.col("count") >= min_documents), ["leaf", "template"], "left_semi")
+
+
+def _recurring(with_template: DataFrame, min_documents: int) -> DataFrame:
+    """Templates (leaf, template) found in enough unrelated documents."""
+    template = ["leaf", "template"]
+    one_each = with_template.where(F.size("samples") > 0).groupBy(*template, "text_key").agg(F.min("samples").alias("samples"))
+    nodes = materialise(one_each.select(*template, "samples", F.xxhash64(*template, "samples").alias("node")).distinct(), "sampled")
+    drawn = nodes.select(*template, "node", F.posexplode("samples").alias("i", "sample"))
+    shared = drawn.groupBy(*template, "i", "sample").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    # A sample that no other node has names the only one that has it. Nodes with
+    # enough of these have no links, and most templates are settled by them.
+    alone = shared.where("n = 1").groupBy(*template, "node").count().where(F.col("count") >= N_SAMPLES - MAX_SHARED)
+    settled = materialise(alone.groupBy(*template).count().where(F.col("count") >= min_documents).select(*template), "settled")
+    possible = nodes.groupBy(*template).count().where(F.col("count") >= min_documents).join(settled, template, "left_anti")
+    open_nodes = materialise(nodes.join(possible, template, "left_semi"), "open")
+    # A few of the links already show that the lines of one much-copied document do not recur.
+    left = materialise(_in_enough_groups(open_nodes, LINKING[::7], min_documents), "open")
+    return settled.unionByName(_in_enough_groups(left, LINKING, min_documents).select(*template).distinct())
+
+
 def recurring_lines(
     docs: DataFrame, *, text: str = "text", min_documents: int = 5, min_words: int = 4, min_fixed: float = 0.6
 ) -> DataFrame:
@@ -136,11 +173,7 @@ def recurring_lines(
     with_template = materialise(
         held.select("text_key", "line", "leaf", "shape", "samples").join(templates, ["leaf", "shape"]).drop("shape"), "templates"
     )
-    drawn = with_template.select("leaf", "template", "text_key", F.posexplode("samples").alias("i", "sample")).distinct()
-    shared = drawn.groupBy("leaf", "template", "i", "sample").agg(F.min("text_key").alias("text_key"), F.count("*").alias("n"))
-    # A sample that no other document has names the only one that has it.
-    alone = shared.where("n = 1").groupBy("leaf", "template", "text_key").count().where(F.col("count") >= N_SAMPLES - MAX_SHARED)
-    recurring = alone.groupBy("leaf", "template").count().where(F.col("count") >= min_documents)
+    recurring = _recurring(with_template, min_documents)
     return (
         with_template.join(recurring, ["leaf", "template"], "left_semi").groupBy("text_key").agg(F.array_sort(F.collect_set("line")).alias("lines"))
     )

@@ -43,3 +43,15 @@ def test_short_lines_recur_word_for_word(spark):
     texts = [f"All rights reserved.\n{body}\nMore\nRead on\n{end}" for body, end in pages]
     assert kept_texts(spark, texts) == [f"{body}\n{end}" for body, end in pages]
     assert kept_texts(spark, texts[:4]) == texts[:4]
+
+
+def test_near_copies_count_as_one_document(spark):
+    # Made-up pages, each with near copies that differ in some words.
+    say = sayer(2)
+    bodies = []
+    for _ in range(6):
+        body = say(150).split()
+        bodies += [" ".join(body)] + [" ".join([*body[:at], say(1), *body[at + 1 : -5], say(5)]) for at in (20, 70, 110)]
+    texts = [f"{body}\nSubscribe to our weekly letter" for body in bodies]
+    assert kept_texts(spark, texts) == bodies
+    assert kept_texts(spark, texts[:16]) == texts[:16]
