@@ -9,7 +9,8 @@ Short lines have no variable fields: they recur word for word or not at all.
 Copies of one document share all their lines, which says nothing about those
 lines. Each line comes with MinHash samples of the rest of its document;
 documents with the same template that share more than two of them are linked,
-and each group of linked documents counts once.
+and each group of linked documents counts once. A document with too little else
+to sample is linked with none.
 """
 
 from __future__ import annotations
@@ -90,7 +91,9 @@ def _in_enough_groups(nodes: DataFrame, linking: list[tuple[int, ...]], min_docu
 def _recurring(with_template: DataFrame, min_documents: int) -> DataFrame:
     """Templates (leaf, template) found in enough unrelated documents."""
     template = ["leaf", "template"]
-    one_each = with_template.where(F.size("samples") > 0).groupBy(*template, "text_key").agg(F.min("samples").alias("samples"))
+    own = F.array(*[F.xxhash64("text_key", F.lit(i)) for i in range(N_SAMPLES)])
+    sampled = with_template.withColumn("samples", F.when(F.size("samples") > 0, F.col("samples")).otherwise(own))
+    one_each = sampled.groupBy(*template, "text_key").agg(F.min("samples").alias("samples"))
     nodes = materialise(one_each.select(*template, "samples", F.xxhash64(*template, "samples").alias("node")).distinct(), "sampled")
     drawn = nodes.select(*template, "node", F.posexplode("samples").alias("i", "sample"))
     shared = drawn.groupBy(*template, "i", "sample").agg(F.min("node").alias("node"), F.count("*").alias("n"))

@@ -55,3 +55,10 @@ def test_near_copies_count_as_one_document(spark):
     texts = [f"{body}\nSubscribe to our weekly letter" for body in bodies]
     assert kept_texts(spark, texts) == bodies
     assert kept_texts(spark, texts[:16]) == texts[:16]
+
+
+def test_documents_of_one_line(spark):
+    # Made-up log messages that differ only in their numbers, some with a word more.
+    texts = [f"request {i} took {i * 7} ms in the cache" + "\nretried" * (i % 2) for i in range(6)]
+    assert kept_texts(spark, texts) == ["", "retried"] * 3
+    assert kept_texts(spark, texts[:4] + texts[:4]) == texts[:4] + texts[:4]
