@@ -2,10 +2,11 @@
 
 Every run of two or three words that a document shares with a template votes
 for the diagonal "place in the document minus place in the template". A phrase
-stands where all its runs vote on one diagonal. A longer notice may have words
-added or left out, which moves the rest to a neighbouring diagonal: diagonals
-close to each other are merged, and the notice stands where they cover enough
-of it within a span not much longer than itself.
+or notice stands where all its runs vote on one diagonal. A notice may also have
+words added or left out, which moves the rest to a neighbouring diagonal:
+incomplete diagonals close to each other are merged, and the notice stands where
+they cover enough of it within a span not much longer than itself. Where copies
+in a row make the span longer, each diagonal is judged by itself.
 """
 
 from __future__ import annotations
@@ -89,20 +90,28 @@ def find_licenses(
         .withColumn("diagonal", F.col("start") - F.col("place"))
         .groupBy(words.ROW, "template", "label", "exact", "length", "n_runs", "size", "diagonal")
         .agg(F.collect_set("place").alias("places"), F.min("start").alias("low"), F.max("start").alias("high"))
+        .withColumn("whole", F.size("places") == F.col("n_runs"))
     )
-    along = Window.partitionBy(words.ROW, "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(MAX_SHIFT)
+    along = Window.partitionBy(words.ROW, "template", "whole").orderBy("diagonal")
+    apart = F.col("whole") | (F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT)
+    by_itself = F.struct(
+        F.size("places").alias("found"), F.col("low").alias("first_word"), (F.col("high") + F.col("size") - F.col("low")).alias("n_words")
+    )
+    merged = F.array(F.struct("found", "first_word", "n_words"))
     spans = (
-        votes.where(~F.col("exact") | (F.size("places") == F.col("n_runs")))
+        votes.where(~F.col("exact") | F.col("whole"))
         .withColumn("notice", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along))
-        .groupBy(words.ROW, "template", "label", "exact", "length", "n_runs", "size", "notice")
+        .groupBy(words.ROW, "template", "label", "exact", "length", "n_runs", "size", "whole", "notice")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
             F.min("low").alias("first_word"),
             (F.max("high") + F.col("size") - F.min("low")).alias("n_words"),
+            F.collect_list(by_itself).alias("diagonals"),
         )
+        .withColumn("stand", F.when(F.col("n_words") <= 1.5 * F.col("length") + MAX_SHIFT, merged).otherwise(F.col("diagonals")))
+        .select(words.ROW, "template", "label", "exact", "n_runs", F.inline("stand"))
         .withColumn("cover", F.col("found") / F.col("n_runs"))
-        .where((F.col("cover") >= min_cover) & (F.col("n_words") <= 1.5 * F.col("length") + MAX_SHIFT))
+        .where(F.col("cover") >= min_cover)
         .groupBy(words.ROW)
         .agg(F.collect_list(F.struct("template", "label", "exact", "first_word", "n_words", "cover")).alias("spans"))
     )

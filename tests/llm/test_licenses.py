@@ -33,5 +33,16 @@ def test_notice_with_changed_words(spark):
     assert got == {1: [("mit", 1)], 2: [], 3: []}
 
 
+def test_notices_in_a_row(spark):
+    texts = ["All rights reserved. " * 4, "CC BY-NC, " * 3, "GNU Lesser General Public Licence. " * 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: sorted((s.label, s.first_word) for s in r.spans if not s.exact) for r in find_licenses(docs).collect()}
+    assert got == {
+        0: [("all-rights-reserved", i) for i in (0, 3, 6, 9)],
+        1: [("cc-by-nc", i) for i in (0, 3, 6)],
+        2: [("lgpl", i) for i in (0, 5, 10)],
+    }
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
