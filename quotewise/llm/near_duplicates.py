@@ -189,12 +189,16 @@ def _confirmed_links(docs: DataFrame, text: str, members: DataFrame, shingle: in
 def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep one document of each group, with all its columns.
 
-    Rows that repeat both key and text count as one document and stay.
+    Of rows that repeat both key and text, null or not, any one stays.
     """
     found = near_duplicates(docs, key=key, text=text, shingle=shingle, similarity=similarity)
-    dropped = materialise(found.where("not kept").select(F.col(f"`{key}`").alias("__key"), F.col("text_key").alias("__text_key")).distinct(), "dropped")
-    same = F.col(f"`{key}`").eqNullSafe(F.col("__key")) & (F.md5(F.col(f"`{text}`").cast("binary")) == F.col("__text_key"))
-    return docs.join(broadcast_if_small(dropped), same, "left_anti")
+    rows = found.groupBy(F.col(f"`{key}`").alias("__key"), F.col("text_key").alias("__text_key"), F.col("kept").alias("__kept")).count()
+    marked = materialise(rows.where("not __kept or count > 1").drop("count"), "dropped")
+    same = F.col(f"`{key}`").eqNullSafe(F.col("__key")) & F.md5(F.col(f"`{text}`").cast("binary")).eqNullSafe(F.col("__text_key"))
+    repeated = broadcast_if_small(marked.where("__kept"))
+    # Only repeated rows are shuffled with their texts.
+    once = docs.join(repeated, same, "left_semi").dropDuplicates([key, text])
+    return docs.join(broadcast_if_small(marked), same, "left_anti").unionByName(once)
 
 
 def duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:

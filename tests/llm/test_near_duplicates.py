@@ -46,3 +46,10 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, "a b c d e f", 1), (2, "a  b c d e F", 2), (5, None, 3), (None, "x", 4)], "doc_id long, text string, node int")
     assert sorted(r.node for r in nd.drop_near_duplicates(docs).collect()) == [2, 3, 4]
     assert nd.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_a_repeated_document_stays(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (3, "other words"), (3, "not like them"), (4, None), (None, "no key")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    got = [tuple(r) for r in nd.drop_near_duplicates(docs).collect()]
+    assert sorted(got, key=str) == sorted(rows[:1] + rows[2:], key=str)
