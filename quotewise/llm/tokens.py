@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from unicodedata import is_normalized
 
-MAX_CACHED = 400_000
+MAX_CACHED = 150_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 #: Byte-level vocabularies spell bytes as letters: those without a visible

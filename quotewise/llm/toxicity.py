@@ -31,12 +31,16 @@ LOOKALIKES = {
 FILLERS = ".-_*~'"
 MARKS = b".,;:!?\"'()[]{}*&%$#"
 DISGUISED = re.compile(r"[a-z].*[0-9@$!|+.\-_*~']|[0-9@$!|+].*[a-z]|(.)\1\1")
-SPACED_OUT = re.compile(rb"(?<!\S)(?:[^\s][ .*_-]+){2,}[^\s](?!\S)")
+#: Single characters with marks or blanks between them. No character is both and a
+#: begun run always matches, so the time stays in proportion to the text.
+SPACED_OUT = re.compile(rb"(?<!\S)(?:[^\s.*_-][ .*_-]+){2,}(?:[^\s.*_-](?!\S))?")
 CLASSES = 28  # a-z, outside a word, anything else
 _CLASS = np.full(256, 27, np.int64)
 _CLASS[[9, 10, 11, 12, 13, 32]] = 26
 _CLASS[97:123] = _CLASS[65:91] = np.arange(26)
 PREFIXES = (4, 5, 6)
+#: Words whose weight a task remembers.
+MAX_CACHED = 100_000
 
 
 def character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -112,7 +116,7 @@ class _Weights(dict):
 
     def evidence(self, text: bytes | None) -> tuple[float, float]:
         """The greatest weight and the sum of those of all distinct words."""
-        if len(self) > 500_000:
+        if len(self) > MAX_CACHED:
             self.clear()
         text = (text or b"").lower()
         found = [w for w in map(self.__getitem__, distinct_words(text)) if w]
@@ -166,9 +170,9 @@ def fit(
     # At most a few per sampled text.
     weights = {bytes(r.f): r.w for r in counted.where(F.col("t") >= min_texts).select("f", odds.alias("w")).where("w > 2.5").collect()}
     scorer = {"characters": model, "weights": weights, "line": np.array([-6.0, 0.0, 0.0])}
-    seen = _with_evidence(chosen, scorer).select("__label", "greatest", "total").toPandas()  # two numbers per sampled text
+    seen = _with_evidence(chosen, scorer).select("__label", "__greatest", "__total").toPandas()  # two numbers per sampled text
     if toxic and clean:
-        scorer["line"] = _logistic(seen[["greatest", "total"]].to_numpy(), seen["__label"].to_numpy())
+        scorer["line"] = _logistic(seen[["__greatest", "__total"]].to_numpy(), seen["__label"].to_numpy())
     return scorer
 
 
@@ -189,9 +193,9 @@ def _with_evidence(docs: DataFrame, scorer: dict) -> DataFrame:
 
     def score(texts: list[bytes | None]) -> dict[str, pa.Array]:
         greatest, total = zip(*map(weigh.evidence, texts), strict=True)
-        return {"greatest": pa.array(greatest, pa.float64()), "total": pa.array(total, pa.float64())}
+        return {"__greatest": pa.array(greatest, pa.float64()), "__total": pa.array(total, pa.float64())}
 
-    return words.map_texts(docs, score, "greatest double, total double")
+    return words.map_texts(docs, score, "__greatest double, __total double")
 
 
 def score_texts(docs: DataFrame, scorer: dict, text: str = "text", score: str = "score") -> DataFrame:
@@ -202,8 +206,8 @@ def score_texts(docs: DataFrame, scorer: dict, text: str = "text", score: str =
     """
     a, b, c = map(float, scorer["line"])
     found = _with_evidence(docs.drop(score).withColumn("__text", F.col(f"`{text}`").cast("binary")), scorer)
-    logit = a + b * F.col("greatest") + c * F.log1p("total")
-    return found.withColumn(score, 1 / (1 + F.exp(-logit))).drop("greatest", "total")
+    logit = a + b * F.col("__greatest") + c * F.log1p("__total")
+    return found.withColumn(score, 1 / (1 + F.exp(-logit))).drop("__greatest", "__total")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
