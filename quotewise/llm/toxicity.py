@@ -128,7 +128,7 @@ def distinct_words(text: bytes) -> set[bytes]:
     return {*text.split(), *(re.sub(rb"[\s.*_-]+", b"", m[0]) for m in SPACED_OUT.finditer(text))}
 
 
-def _sample(labelled: DataFrame, label: str, key: str, bound: int) -> DataFrame:
+def balanced_sample(labelled: DataFrame, label: str, key: str, bound: int) -> DataFrame:
     """About ``bound`` rows of each class, the same ones on every run."""
     share = F.pmod(F.xxhash64(f"`{key}`"), F.lit(1_000_000)) / 1_000_000
     counts = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
@@ -150,7 +150,7 @@ def fit(
     """
     model = character_model(docs, text)
     labels = labels.select(F.col(f"`{key}`").alias("__key"), F.col(f"`{label}`").alias("__label")).dropna().dropDuplicates(["__key"])
-    labels = materialise(_sample(labels, "__label", "__key", sample), "label-sample")
+    labels = materialise(balanced_sample(labels, "__label", "__key", sample), "label-sample")
     source = docs.select(F.col(f"`{key}`").alias("__key"), F.col(f"`{text}`").cast("binary").alias("__text"))
     chosen = materialise(source.join(broadcast_if_small(labels), "__key"), "labelled-texts")
     reader = _Weights(model, {})
