@@ -8,7 +8,9 @@ output folder to one checkpoint: batch ids restart with a new checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -16,10 +18,25 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """All batches written to ``table_dir``, without the batch column."""
+def read_batches(
+    spark: SparkSession, table_dir: str, schema: T.StructType | str, since: int | None = None, until: int | None = None
+) -> DataFrame:
+    """All batches written to ``table_dir``; no rows if there are none.
+
+    ``since`` and ``until`` choose batches by number and keep the column
+    ``batch_id``, which is left out otherwise.
+    """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
-    return spark.read.schema(full).parquet(table_dir).drop("batch_id")
+    try:
+        rows = spark.read.schema(full).parquet(table_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], full)
+    if since is None and until is None:
+        return rows.drop("batch_id")
+    return rows.where(F.col("batch_id").between(since or 0, until if until is not None else (1 << 62)))
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
