@@ -59,6 +59,6 @@ def duckdb_views(folder):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("api_responses", "feed_messages", "assets", "rates", "exchanges", "markets"):
+    for name in ("api_responses", "feed_messages", "market_ticks", "assets", "rates", "exchanges", "markets"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
