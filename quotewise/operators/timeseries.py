@@ -2,18 +2,28 @@
 
 All order messages by (timestamp, partition, offset) within an asset id.
 They run as windows over a union of events, so no pairs are formed. An id's
-history is sorted day by day, each day starting from what the days before it
+history is sorted hour by hour, each hour starting from what the hours before it
 left, so that a frequent id is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from quotewise.functions.casts import is_finite, lenient_double, lenient_int
-from quotewise.operators.quality import parsed_messages
+from quotewise.feeds import DEFAULT_YEAR, FEEDS
+from quotewise.functions.casts import (
+    epoch_millis_to_timestamp,
+    format_timestamp,
+    is_finite,
+    lenient_double,
+    lenient_int,
+    year_bounds,
+)
+from quotewise.operators.ingest import value_text
+from quotewise.operators.quality import ALL_FIELDS, parsed_messages
 from quotewise.session import materialise
 
 ORDER = ["timestamp", "partition", "offset"]
@@ -23,19 +33,19 @@ def last_seen(events: DataFrame, key: str, order: list[str], value: str, alias:
     """Add the last non-null ``value`` of the same ``key`` up to each event.
 
     ``order`` starts with a timestamp. ``itself=False`` leaves out the event's
-    own value.
+    own value. The events are stored first, as they are read twice.
     """
-    events = events.withColumn("_day", F.to_date(order[0]))
-    within = Window.partitionBy(key, "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if itself else -1)
-    before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    events = materialise(events.withColumn("_hour", F.date_trunc("hour", order[0])), "events")
+    within = Window.partitionBy(key, "_hour").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if itself else -1)
+    before = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     place = F.when(F.col(value).isNotNull(), F.struct(*order))
-    days = events.groupBy(key, "_day").agg(F.max_by(value, place).alias("_end"))
-    starts = days.select(key, "_day", F.last("_end", ignorenulls=True).over(before).alias("_start"))
+    hours = events.groupBy(key, "_hour").agg(F.max_by(value, place).alias("_end"))
+    starts = hours.select(key, "_hour", F.last("_end", ignorenulls=True).over(before).alias("_start"))
     return (
         events.withColumn(alias, F.last(value, ignorenulls=True).over(within))
-        .join(starts, [key, "_day"], "left")
+        .join(starts, [key, "_hour"], "left")
         .withColumn(alias, F.coalesce(alias, "_start"))
-        .drop("_day", "_start")
+        .drop("_hour", "_start")
     )
 
 
@@ -112,6 +122,74 @@ def asof_market_asset_join(messages: DataFrame) -> DataFrame:
     )
 
 
+def point_in_time_fact(messages: DataFrame, year: int | None = DEFAULT_YEAR) -> DataFrame:
+    """The market fact with the values that were current when each market message was sent.
+
+    A market message asks three questions: which asset, which rate and which exchange
+    was the last before it. All questions and all answers are events of one table,
+    by kind and id, and one pass over each id's history answers them; the answers
+    then meet again at their message. Messages lacking one of the three are left out.
+    Copies of a message ask and answer the same, so they need no step of their own.
+    """
+    wire = T.StructType([T.StructField(f, T.StringType()) for f in ALL_FIELDS])
+    topic = F.col("topic")
+    rows = messages.select(*ORDER, "topic", F.from_json(value_text("value"), wire).alias("r")).withColumn(
+        "updated", epoch_millis_to_timestamp("r.updated")
+    )
+    if year is not None:
+        start, end = year_bounds(year)
+        rows = rows.where(topic.isin("assets", "rates") | ((F.col("updated") >= start) & (F.col("updated") < end)))
+    doubles = ["supply", "marketCapUsd", "priceUsd", "volumeUsd24Hr", "changePercent24Hr", "vwap24Hr", "rateUsd", "percentTotalVolume"]
+    known = F.struct(*[lenient_double(f"r.{f}").alias(f) for f in doubles], lenient_int("r.tradingPairs").alias("tradingPairs"))
+    own = F.struct(
+        F.col("r.exchangeId").alias("exchange_id"), F.col("r.baseId").alias("base_id"), F.col("r.quoteId").alias("quote_id"),
+        lenient_double("r.priceQuote").alias("price_quote"), lenient_double("r.percentExchangeVolume").alias("percent_exchange_volume"),
+        format_timestamp("updated").alias("updated"),
+    )
+
+    def event(kind: str, field: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(f"r.{field}").alias("id"))
+
+    questions = F.array(event("assets", "baseId"), event("rates", "quoteId"), event("exchanges", "exchangeId"))
+    answers = F.array(F.struct(topic.alias("kind"), F.when(topic == "exchanges", F.col("r.exchangeId")).otherwise(F.col("r.id")).alias("id")))
+    asks = topic == "markets"
+    events = rows.where(topic.isin(list(FEEDS))).withColumns({"known": known, "own": own}).select(
+        *ORDER,
+        F.explode(F.when(asks, questions).otherwise(answers)).alias("_about"),
+        asks.cast("int").alias("_asks"),
+        F.when(~asks, F.col("known")).alias("_known"),
+        F.when(asks, F.col("own")).alias("_own"),
+    )
+    # One question carries the message's own columns.
+    events = events.where("_about.id IS NOT NULL").withColumn("_own", F.when(F.col("_about.kind") == "assets", F.col("_own")))
+    answered = last_seen(events, "_about", ["timestamp", "_asks", "partition", "offset"], "_known", "_answer")
+
+    def answer(kind: str) -> Column:
+        return F.max(F.when(F.col("_about.kind") == kind, F.col("_answer"))).alias(kind)
+
+    facts = answered.where("_asks = 1").groupBy("partition", "offset").agg(*map(answer, ("assets", "rates", "exchanges")), F.max("_own").alias("m"))
+    return facts.where("assets IS NOT NULL AND rates IS NOT NULL AND exchanges IS NOT NULL").select(
+        "partition",
+        "offset",
+        "m.exchange_id",
+        "m.base_id",
+        "m.quote_id",
+        "assets.supply",
+        F.col("assets.marketCapUsd").alias("market_cap_usd"),
+        "m.price_quote",
+        F.col("assets.priceUsd").alias("price_usd"),
+        F.col("rates.rateUsd").alias("rates_usd"),
+        F.col("assets.volumeUsd24Hr").alias("volume_usd"),
+        F.col("assets.changePercent24Hr").alias("change_percent"),
+        F.col("assets.vwap24Hr").alias("vwap"),
+        "m.percent_exchange_volume",
+        F.col("exchanges.percentTotalVolume").alias("percent_total_volume"),
+        F.col("exchanges.tradingPairs").alias("trading_pairs"),
+        "m.updated",
+        (F.col("m.price_quote") * F.col("rates.rateUsd")).alias("market_price_usd"),
+    )
+
+
 def price_change_recompute(messages: DataFrame, hours: int = 24) -> DataFrame:
     """Each asset message's price change against its price ``hours`` earlier.
 

@@ -152,7 +152,7 @@ FROM (SELECT *, row_number() OVER (
 WHERE rn = 1
 """
 
-_LATEST = f"({LATEST_MARKET_STATE_SQL})"
+LATEST = f"({LATEST_MARKET_STATE_SQL})"
 _FIN = "isfinite(volumeUsd24Hr)"
 
 EXCHANGE_MARKET_SUMMARY_SQL = """
@@ -181,14 +181,14 @@ TOP_MARKETS_PER_EXCHANGE_SQL = f"""
 SELECT exchangeId, position, baseId, quoteId, volumeUsd24Hr FROM (
   SELECT exchangeId, CAST(row_number() OVER (PARTITION BY exchangeId ORDER BY volumeUsd24Hr DESC, baseId, quoteId) AS INTEGER) AS position,
          baseId, quoteId, volumeUsd24Hr
-  FROM {_LATEST} l WHERE {_FIN}) x
+  FROM {LATEST} l WHERE {_FIN}) x
 WHERE position <= 5
 """
 
 QUOTE_CURRENCY_SHARE_SQL = f"""
 WITH q AS (SELECT quoteId, CAST(count(*) AS BIGINT) AS markets,
                   coalesce(sum(volumeUsd24Hr) FILTER (WHERE {_FIN}), 0.0) AS volume_usd
-           FROM {_LATEST} l GROUP BY quoteId)
+           FROM {LATEST} l GROUP BY quoteId)
 SELECT quoteId, markets, volume_usd,
        CASE WHEN (SELECT sum(volume_usd) FROM q) <> 0 THEN 100 * volume_usd / (SELECT sum(volume_usd) FROM q) END AS share
 FROM q
@@ -197,7 +197,7 @@ FROM q
 ASSET_PRICE_SPREAD_SQL = f"""
 SELECT baseId, CAST(count(*) AS BIGINT) AS markets, min(priceUsd) AS min_price, max(priceUsd) AS max_price,
        avg(priceUsd) AS avg_price, 100 * (max(priceUsd) - min(priceUsd)) / min(priceUsd) AS spread_pct
-FROM {_LATEST} l WHERE isfinite(priceUsd) AND priceUsd > 0
+FROM {LATEST} l WHERE isfinite(priceUsd) AND priceUsd > 0
 GROUP BY baseId HAVING count(*) >= 2
 """
 
@@ -206,7 +206,7 @@ SELECT baseId, quoteId,
        arg_min(exchangeId, (priceQuote, exchangeId)) AS buy_exchange, min(priceQuote) AS buy_price,
        arg_min(exchangeId, (-priceQuote, exchangeId)) AS sell_exchange, max(priceQuote) AS sell_price,
        100 * (max(priceQuote) - min(priceQuote)) / min(priceQuote) AS gap_pct
-FROM {_LATEST} l WHERE isfinite(priceQuote) AND priceQuote > 0
+FROM {LATEST} l WHERE isfinite(priceQuote) AND priceQuote > 0
 GROUP BY baseId, quoteId HAVING count(*) >= 2
 """
 
@@ -214,7 +214,7 @@ VOLUME_ROLLUP_EXCHANGE_QUOTE_SQL = f"""
 SELECT CASE grouping(exchangeId, quoteId) WHEN 0 THEN 'pair' WHEN 1 THEN 'exchange' ELSE 'all' END AS level,
        exchangeId, quoteId, CAST(count(*) AS BIGINT) AS markets,
        coalesce(sum(volumeUsd24Hr) FILTER (WHERE {_FIN}), 0.0) AS volume_usd
-FROM {_LATEST} l GROUP BY ROLLUP (exchangeId, quoteId)
+FROM {LATEST} l GROUP BY ROLLUP (exchangeId, quoteId)
 """
 
 DAILY_ACTIVE_MARKETS_SQL = f"""
@@ -227,7 +227,7 @@ FROM markets WHERE updated IS NOT NULL GROUP BY 1
 VOLUME_WEIGHTED_ASSET_PRICE_SQL = f"""
 SELECT baseId, CAST(count(*) AS BIGINT) AS markets, sum(volumeUsd24Hr) AS volume_usd,
        sum(priceUsd * volumeUsd24Hr) / sum(volumeUsd24Hr) AS vw_price_usd
-FROM {_LATEST} l WHERE isfinite(priceUsd) AND {_FIN} AND volumeUsd24Hr > 0 GROUP BY baseId
+FROM {LATEST} l WHERE isfinite(priceUsd) AND {_FIN} AND volumeUsd24Hr > 0 GROUP BY baseId
 """
 
 STALE_MARKETS_SQL = f"""
@@ -260,7 +260,7 @@ FROM n GROUP BY exchangeId, baseId, quoteId, sid
 """
 
 MARKET_VOLUME_SHARE_SQL = f"""
-WITH l AS {_LATEST},
+WITH l AS {LATEST},
      s AS (SELECT exchangeId, sum(volumeUsd24Hr) FILTER (WHERE {_FIN}) AS s FROM l GROUP BY exchangeId)
 SELECT l.exchangeId, baseId, quoteId, volumeUsd24Hr, percentExchangeVolume AS reported,
        CASE WHEN {_FIN} AND s.s <> 0 THEN 100 * volumeUsd24Hr / s.s END AS computed
@@ -332,7 +332,7 @@ WITH r AS (SELECT id, avg(rateUsd) AS quote_rate_usd
 SELECT l.exchangeId, l.baseId, l.quoteId, l.priceQuote, l.priceUsd, r.quote_rate_usd,
        l.priceQuote * r.quote_rate_usd AS expected_usd,
        100 * (l.priceUsd / (l.priceQuote * r.quote_rate_usd) - 1) AS deviation_pct
-FROM {_LATEST} l JOIN r ON r.id = l.quoteId
+FROM {LATEST} l JOIN r ON r.id = l.quoteId
 WHERE isfinite(l.priceQuote) AND l.priceQuote > 0 AND isfinite(l.priceUsd)
   AND abs(l.priceUsd - l.priceQuote * r.quote_rate_usd) > 0.01 * (l.priceQuote * r.quote_rate_usd)
 """
