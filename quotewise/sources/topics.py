@@ -84,6 +84,11 @@ def read_stored_stream(spark: SparkSession, path: str, topics: list[str] | None
     return stored.where(F.col("topic").isin(topics)) if topics else stored
 
 
+def read_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages of a topic folder so far, as a table."""
+    return spark.read.schema(_folder_schema()).parquet(folder).select(*_FRAME)
+
+
 def read_topics_stream(
     spark: SparkSession,
     folder: str,
@@ -91,14 +96,9 @@ def read_topics_stream(
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
-    with_file_time: bool = False,
 ) -> DataFrame:
     """Stream messages of one or more topics.
 
-    ``with_file_time`` adds ``_file_time``, the modification time of the
-    file a message came from, so a job can skip what was on the topic
-    before it started.
-
     ``fmt="kafka"`` reads a broker instead (``options`` carries
     ``kafka.bootstrap.servers``, ``startingOffsets`` and so on) and
     subscribes to ``topics``; the file form reads ``folder``.
@@ -112,9 +112,7 @@ def read_topics_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    loaded = reader.format(fmt).load(folder)
-    extra = [F.col("_metadata.file_modification_time").alias("_file_time")] if with_file_time else []
-    df = loaded.select(*_FRAME, *extra)
+    df = reader.format(fmt).load(folder).select(*_FRAME)
     if topics:
         df = df.where(F.col("topic").isin(topics))
     return df

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotewise.feeds import DEFAULT_YEAR, FEEDS, MESSAGE_KEY, Feed
 from quotewise.operators import ingest
-from quotewise.streaming.sinks import write_batch
+from quotewise.streaming.sinks import read_if_written, write_batch
 
 #: How long a message key is remembered to drop stored copies of it.
 DEDUPE_WINDOW = "1 day"
@@ -50,6 +50,29 @@ def staged_stream(
     return dedupe_messages(rows, within).select(*keep, *feed.field_names)
 
 
+def start_position(topic: DataFrame, path: str) -> DataFrame:
+    """The greatest offset of each topic partition when a job first starts.
+
+    ``topic`` reads the stored messages as a table. The position is kept in ``path``,
+    beside the job's checkpoint, and a restart takes it from there.
+    """
+    spark = topic.sparkSession
+    # A row without a topic is always written, so a folder without rows is no position.
+    schema = "topic string, partition int, start bigint"
+    stored = read_if_written(spark, path, schema)
+    if stored.isEmpty():
+        newest = topic.groupBy("topic", "partition").agg(F.max("offset").alias("start"))
+        newest.unionByName(spark.createDataFrame([(None, None, None)], schema)).coalesce(1).write.mode("overwrite").parquet(path)
+        stored = spark.read.schema(schema).parquet(path)
+    return stored
+
+
+def since_start(stream: DataFrame, position: DataFrame) -> DataFrame:
+    """Messages after the start position; all of partitions that came later."""
+    placed = stream.join(position, ["topic", "partition"], "left")
+    return placed.where(F.col("start").isNull() | (F.col("offset") > F.col("start"))).select(*stream.columns)
+
+
 def start_ingest(
     stream: DataFrame,
     feed: Feed | str,

@@ -18,6 +18,16 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet folder, or no rows where there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_batches(
     spark: SparkSession, table_dir: str, schema: T.StructType | str, since: int | None = None, until: int | None = None
 ) -> DataFrame:
@@ -28,12 +38,7 @@ def read_batches(
     """
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
-    try:
-        rows = spark.read.schema(full).parquet(table_dir)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        rows = spark.createDataFrame([], full)
+    rows = read_if_written(spark, table_dir, full)
     if since is None and until is None:
         return rows.drop("batch_id")
     return rows.where(F.col("batch_id").between(since or 0, until if until is not None else (1 << 62)))

@@ -10,8 +10,8 @@ from quotewise.feeds import FEEDS, MARKETS
 from quotewise.operators.responses import classify, to_messages
 from quotewise.plans import acquisition, streams
 from quotewise.session import work_dir
-from quotewise.sources.topics import land_in_batches, read_topics_stream
-from quotewise.streaming.ingest import start_ingest
+from quotewise.sources.topics import land_in_batches, read_topics, read_topics_stream, write_topic_folder
+from quotewise.streaming.ingest import since_start, start_ingest, start_position
 from quotewise.streaming.sinks import read_batches
 
 
@@ -92,3 +92,26 @@ def test_published_responses_can_be_ingested(spark, tmp_path):
 def test_snapshots_stay_whole_over_several_deliveries(spark, data_root):
     found = [Counter(streams.stream_dedup_markets(spark, f"{data_root}/sf0.001", n).collect()) for n in (1, 4)]
     assert found[0] == found[1] and found[0]
+
+
+def test_start_from_latest_survives_restarts(spark, tmp_path):
+    def send(partition, offsets):
+        # Invented rates, one for each offset.
+        rows = [("rates", partition, i, json.dumps({"id": f"{partition}-{i}"}).encode()) for i in offsets]
+        sent = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+        write_topic_folder(sent.withColumn("timestamp", F.current_timestamp()), str(tmp_path / "topics"))
+
+    def run():
+        folder = str(tmp_path / "topics")
+        start = start_position(read_topics(spark, folder), str(tmp_path / "start"))
+        fresh = since_start(read_topics_stream(spark, folder, ["rates"]), start)
+        start_ingest(fresh, "rates", str(tmp_path / "table"), str(tmp_path / "ckpt"), trigger={"availableNow": True}).awaitTermination()
+        return sorted(r.id for r in read_batches(spark, str(tmp_path / "table"), FEEDS["rates"].staging_schema()).collect())
+
+    send(0, range(3))
+    assert run() == []
+    send(0, range(3, 5))  # while the job is down
+    send(1, range(2))  # a partition that was not there at the start
+    assert run() == ["0-3", "0-4", "1-0", "1-1"]
+    send(0, [5])
+    assert run() == ["0-3", "0-4", "0-5", "1-0", "1-1"]
