@@ -2,8 +2,9 @@
 
 Each task fetches its share of the endpoint table with a timeout; a failed
 request yields a row with an error and no body, never an exception, so one
-bad endpoint cannot fail the job.  Bodies should be stored or published
-before anything reads them twice: a retried task fetches a newer response.
+bad endpoint cannot fail the job.  A retried task fetches a newer response, so
+polled bodies are stored first: what reads them afterwards can start over and
+finds the same ones.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quotewise.feeds import FEEDS
 from quotewise.session import materialise
@@ -22,6 +24,9 @@ FETCH_SCHEMA = (
     "feed string, url string, fetched_at timestamp, status_code int, body string, error string"
 )
 
+#: Stored responses: the fetch and the tick it belongs to.
+POLLED_SCHEMA = "tick bigint, " + FETCH_SCHEMA
+
 
 def _fetch_batches(timeout: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,4 +100,24 @@ def poll_stream(
                 res.insert(0, "tick", pdf["tick"].to_numpy())
                 yield res
 
-    return dealt.mapInPandas(with_tick, "tick bigint, " + FETCH_SCHEMA)
+    return dealt.mapInPandas(with_tick, POLLED_SCHEMA)
+
+
+def start_polling(polled: DataFrame, folder: str, checkpoint: str, interval: str = "60 seconds") -> StreamingQuery:
+    """Fetch on every ``interval`` and store the responses in ``folder``.
+
+    Readers see a tick once all its responses are stored, and never two versions.
+    """
+    return (
+        polled.writeStream.format("parquet")
+        .option("path", folder)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=interval)
+        .start()
+    )
+
+
+def read_polled_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored responses. Its offsets name files, so a micro-batch that
+    runs again works on the bodies that it had before."""
+    return spark.readStream.schema(POLLED_SCHEMA).parquet(folder)

@@ -1,4 +1,4 @@
-"""Continuous publishing: fetched responses to topic messages."""
+"""Continuous publishing: stored responses to topic messages."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from quotewise.operators.responses import to_messages
 
 
 def polled_messages(polled: DataFrame) -> DataFrame:
-    """Messages of a stream of fetches, with their place on the topic.
+    """Messages of a stream of responses, with their place on the topic.
 
     An endpoint's records share a partition; offsets rise with tick and position.
     """
@@ -25,7 +25,7 @@ def polled_messages(polled: DataFrame) -> DataFrame:
 
 
 def start_publishing(polled: DataFrame, folder: str, checkpoint: str, interval: str = "30 seconds") -> StreamingQuery:
-    """Fetch on every ``interval`` and append the records to a topic folder.
+    """Append the records of new responses to a topic folder on every ``interval``.
 
     Readers of the folder see a tick's messages once it is committed, so a
     restart neither loses nor repeats any.

@@ -1,9 +1,14 @@
 """Polling, publishing and ingest of endpoints that are small made-up files."""
 
+import time
 from collections import Counter
+from contextlib import nullcontext
+
+import pytest
 
 from quotewise.plans import acquisition
 from quotewise.sources import endpoints
+from quotewise.streaming.publish import polled_messages
 
 
 def made_up_endpoints(spark, folder):
@@ -31,3 +36,33 @@ def test_fetching_reports_bodies_and_errors(spark, tmp_path):
     assert len(found) == 5
     assert found["markets"]["body"] == '{"data":[{"exchangeId":"e"' and found["markets"]["error"] is None
     assert found["missing"]["body"] is None and "URLError" in found["missing"]["error"]
+
+
+def test_a_retried_batch_publishes_the_same_bodies(spark, tmp_path):
+    made = made_up_endpoints(spark, tmp_path)
+    polled = str(tmp_path / "polled")
+    polling = endpoints.start_polling(endpoints.poll_stream(spark, made, ticks=1), polled, str(tmp_path / "fetched"), "1 second")
+    while not polling.lastProgress:
+        assert polling.isActive
+        time.sleep(0.1)
+    polling.stop()
+    (tmp_path / "rates").write_text('{"data":[{"id":"newer"}]}')
+    seen = []
+
+    def publish(batch, batch_id):
+        seen.append(sorted(r.value.decode() for r in batch.collect()))
+        if len(seen) == 1:
+            raise OSError("made-up failure of the broker")
+
+    for fails in (True, False):
+        messages = polled_messages(endpoints.read_polled_stream(spark, polled))
+        query = messages.writeStream.foreachBatch(publish).option("checkpointLocation", str(tmp_path / "sent")).trigger(availableNow=True).start()
+        with pytest.raises(Exception, match="made-up failure") if fails else nullcontext():
+            query.awaitTermination()
+    assert seen[0] == seen[1] and len(seen[0]) == 5 and not any("newer" in v for v in seen[1])
+
+
+def test_nothing_is_published_if_all_responses_failed(spark, tmp_path):
+    failed = [(1, "assets", None, None), (2, "rates", 500, "oops"), (3, "markets", 200, '{"data":[]}')]
+    spark.createDataFrame(failed, "response_id long, feed string, status_code int, body string").write.parquet(str(tmp_path / "api_responses.parquet"))
+    assert acquisition.publish_feeds(spark, str(tmp_path)).count() == 0
