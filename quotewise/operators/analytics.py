@@ -141,14 +141,16 @@ def cross_exchange_arbitrage(markets: DataFrame) -> DataFrame:
 
 
 def volume_rollup_exchange_quote(markets: DataFrame) -> DataFrame:
+    """Volume by exchange and quote currency, by exchange, and of all markets."""
     latest = latest_markets(markets)
-    rolled = latest.rollup("exchangeId", "quoteId").agg(
-        F.count("*").alias("markets"),
-        F.coalesce(F.sum(_finite_volume()), F.lit(0.0)).alias("volume_usd"),
-        F.grouping_id().alias("_g"),
-    )
-    level = F.when(F.col("_g") == 0, "pair").when(F.col("_g") == 1, "exchange").otherwise("all")
-    return rolled.select(level.alias("level"), "exchangeId", "quoteId", "markets", "volume_usd")
+    measures = [F.count("*").alias("markets"), F.coalesce(F.sum(_finite_volume()), F.lit(0.0)).alias("volume_usd")]
+    rolled = latest.rollup("exchangeId", "quoteId").agg(*measures, F.grouping_id().alias("_g")).where("_g < 3")
+    level = F.when(F.col("_g") == 0, "pair").otherwise("exchange")
+    rows = rolled.select(level.alias("level"), "exchangeId", "quoteId", "markets", "volume_usd")
+    nothing = F.lit(None).cast("string")
+    # Summed apart, the total is there without any market too.
+    total = latest.agg(*measures).select(F.lit("all").alias("level"), nothing.alias("exchangeId"), nothing.alias("quoteId"), "markets", "volume_usd")
+    return rows.unionByName(total)
 
 
 def daily_active_markets(markets: DataFrame) -> DataFrame:

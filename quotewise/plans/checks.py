@@ -28,7 +28,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, year: int | None
     parsed = _parsed(spark, data_dir).withColumn("reason", quality.reject_reason())
     base = work_dir(spark, "quarantine")
     parsed.write.partitionBy("reason").parquet(f"{base}/classified")
-    classified = spark.read.parquet(f"{base}/classified")
+    classified = spark.read.schema(parsed.schema).parquet(f"{base}/classified")
     accepted = classified.where(F.col("reason").isNull())
     for name, feed in FEEDS.items():
         rows = accepted.where(F.col("topic") == name).select(
@@ -40,7 +40,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, year: int | None
         staged.write.parquet(f"{base}/staging/{name}")
     rejects = classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
     rejects.write.parquet(f"{base}/rejects")
-    return spark.read.parquet(f"{base}/rejects")
+    return spark.read.schema(rejects.schema).parquet(f"{base}/rejects")
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ Every write runs on the executors; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,11 @@ def unique_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def warehouse_of(data_dir: str) -> str:
+    """The name of the warehouse built from a data folder, the same on every run."""
+    return f"warehouse_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def load_parquet_into_table(
     spark: SparkSession, export_path: str, table: str, location: str, mode: str = "append"
 ) -> DataFrame:
@@ -41,8 +47,5 @@ def materialize(
     spark: SparkSession, df: DataFrame, table: str, location: str
 ) -> DataFrame:
     """Rebuild a table from a query result (overwrite), at ``location``."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if not spark.catalog.tableExists(table):
-        writer = writer.option("path", location)
-    writer.saveAsTable(table)
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table)
     return spark.table(table)

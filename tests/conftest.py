@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
+TABLES = ["api_responses", "feed_messages", "market_ticks", "assets", "rates", "exchanges", "markets"]
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -59,6 +61,8 @@ def duckdb_views(folder):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("api_responses", "feed_messages", "market_ticks", "assets", "rates", "exchanges", "markets"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for name in TABLES:
+        path = f"{folder}/{name}.parquet"
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con

@@ -8,6 +8,7 @@ import pytest
 
 from quotewise.operators import snapshots
 from quotewise.plans import acquisition, market_reports, pipeline
+from tests.conftest import rows_of_spark
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +130,12 @@ def test_publish_feeds_counts_match_unwrap(spark, sf):
     per_response = dict(published.groupBy("response_id").count().collect())
     for r in classified.collect():
         assert per_response.get(r["response_id"], 0) == r["records"]
+
+
+def test_rebuilt_tables_are_overwritten(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    jobs = (pipeline.dim_rates, pipeline.fact_markets, pipeline.fact_by_day_write)
+    first = [rows_of_spark(job(spark, folder)) for job in jobs]
+    tables = {t.name for t in spark.catalog.listTables()}
+    assert [rows_of_spark(job(spark, folder)) for job in jobs] == first
+    assert {t.name for t in spark.catalog.listTables()} == tables
