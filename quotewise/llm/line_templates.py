@@ -77,14 +77,19 @@ class _Around:
 
 
 def _in_enough_groups(nodes: DataFrame, linking: list[tuple[int, ...]], min_documents: int) -> DataFrame:
-    """The nodes of templates that keep ``min_documents`` groups when nodes are
-    linked that share the samples at any of the given places."""
-    keys = [F.xxhash64("leaf", "template", F.lit(n), *[F.col("samples")[i] for i in at]) for n, at in enumerate(linking)]
-    keyed = nodes.select("node", F.explode(F.array(*keys)).alias("key"))
-    centres = keyed.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    linked = components(keyed.join(centres, "key").select(F.col("node").alias("a"), "b"))
-    # Each group has one node that is linked to no smaller one.
-    groups = nodes.join(linked.select(F.col("a").alias("node")), "node", "left_anti").groupBy("leaf", "template").count()
+    """The nodes of templates that keep ``min_documents`` groups when documents are
+    linked that share the samples at any of the given places.
+
+    Most lines of a document come with the same samples, and so do those of its
+    copies, so distinct samples are linked once for all templates.
+    """
+    drawn = nodes.select("drawn", "samples").dropDuplicates(["drawn"])
+    keys = [F.xxhash64(F.lit(n), *[F.col("samples")[i] for i in at]) for n, at in enumerate(linking)]
+    keyed = drawn.select("drawn", F.explode(F.array(*keys)).alias("key"))
+    centres = keyed.groupBy("key").agg(F.min("drawn").alias("b"), F.count("*").alias("n")).where("n > 1")
+    linked = components(keyed.join(centres, "key").select(F.col("drawn").alias("a"), "b"))
+    grouped = nodes.join(linked.select(F.col("a").alias("drawn"), "b"), "drawn", "left")
+    groups = grouped.select("leaf", "template", F.coalesce("b", "drawn").alias("group")).distinct().groupBy("leaf", "template").count()
     return nodes.join(groups.where(F.col("count") >= min_documents), ["leaf", "template"], "left_semi")
 
 
@@ -94,12 +99,12 @@ def _recurring(with_template: DataFrame, min_documents: int) -> DataFrame:
     own = F.array(*[F.xxhash64("text_key", F.lit(i)) for i in range(N_SAMPLES)])
     sampled = with_template.withColumn("samples", F.when(F.size("samples") > 0, F.col("samples")).otherwise(own))
     one_each = sampled.groupBy(*template, "text_key").agg(F.min("samples").alias("samples"))
-    nodes = materialise(one_each.select(*template, "samples", F.xxhash64(*template, "samples").alias("node")).distinct(), "sampled")
-    drawn = nodes.select(*template, "node", F.posexplode("samples").alias("i", "sample"))
-    shared = drawn.groupBy(*template, "i", "sample").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    nodes = materialise(one_each.select(*template, "samples", F.xxhash64("samples").alias("drawn")).distinct(), "sampled")
+    each = nodes.select(*template, "drawn", F.posexplode("samples").alias("i", "sample"))
+    shared = each.groupBy(*template, "i", "sample").agg(F.min("drawn").alias("drawn"), F.count("*").alias("n"))
     # A sample that no other node has names the only one that has it. Nodes with
     # enough of these have no links, and most templates are settled by them.
-    alone = shared.where("n = 1").groupBy(*template, "node").count().where(F.col("count") >= N_SAMPLES - MAX_SHARED)
+    alone = shared.where("n = 1").groupBy(*template, "drawn").count().where(F.col("count") >= N_SAMPLES - MAX_SHARED)
     settled = materialise(alone.groupBy(*template).count().where(F.col("count") >= min_documents).select(*template), "settled")
     possible = nodes.groupBy(*template).count().where(F.col("count") >= min_documents).join(settled, template, "left_anti")
     open_nodes = materialise(nodes.join(possible, template, "left_semi"), "open")
