@@ -113,7 +113,7 @@ def find_passages(
     each item as one passage, of which ``share`` of the shingles must lie in a
     stretch of the document as long as the item. Null or empty texts have no
     words and hold nothing; repeated documents get a row each; repeated items
-    are all named. Other columns of both tables are ignored.
+    are all named. An item without a key is looked for too, but not named. Other columns of both tables are ignored.
     """
     entries = materialise(
         passages(items, item_key, item_text, window, shingle).withColumn("passage", F.monotonically_increasing_id()),
@@ -163,7 +163,7 @@ def find_passages(
                     for low, high in spans:
                         covered[low] += 1
                         covered[high] -= 1
-                    if spans:
+                    if spans and passage["item"] is not None:
                         items.add(passage["item"])
                 hits.append(int((np.cumsum(covered) > 0).sum()))
                 named.append(sorted(items))

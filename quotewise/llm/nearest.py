@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 PROJECTED = 8  # even, for the closed form of the distribution
 LEAF = 128
+#: Confidence that the search needs where vectors tie for the last place.
+TIED = 1 - 1e-9
 BLOCK_VECTORS = 50_000
 BLOCK_QUERIES = 5_000
 
@@ -46,7 +48,11 @@ def kd_leaves(points: np.ndarray) -> list[np.ndarray]:
 
 
 def search(vectors: np.ndarray, queries: np.ndarray, k: int, confidence: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Numbers and inner products of the k vectors found for each query."""
+    """Numbers and inner products of the k vectors found for each query.
+
+    All that tie with the last one are among them. While there are such ties, the
+    search goes on until another is next to impossible.
+    """
     norms = np.linalg.norm(vectors, axis=1)
     longest = norms.max()
     lifted = np.column_stack([vectors / longest, np.sqrt(np.maximum(0, 1 - (norms / longest) ** 2))])
@@ -65,12 +71,12 @@ def search(vectors: np.ndarray, queries: np.ndarray, k: int, confidence: float)
         while done < len(order):
             if len(scores) >= k:
                 farthest = max(2 - 2 * scores.min() / (length * longest), 1e-12)
-                if chi_square(bounds[order[done]] / farthest) >= confidence:
+                if chi_square(bounds[order[done]] / farthest) >= (confidence if len(scores) == k else TIED):
                     break
             box = np.concatenate([leaves[i] for i in order[done : done + step]])
             found, scores = np.concatenate([found, box]), np.concatenate([scores, vectors[box] @ query])
             if len(scores) > k:
-                best = np.argpartition(-scores, k - 1)[:k]
+                best = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
                 found, scores = found[best], scores[best]
             done += step
             step *= 2

@@ -4,6 +4,8 @@ Every sequence gets a slot by a keyed permutation of all sequence numbers, so
 training reads the shards from start to end and may stop and go on anywhere:
 sequence ``slot`` is record ``slot % per_shard`` of shard ``slot // per_shard``.
 A record is ``length`` little-endian 16-bit ids and two zero bytes.
+
+Until they lie in their shard, sequences are kept and moved compressed.
 """
 
 from __future__ import annotations
@@ -46,7 +48,9 @@ def write_shards(
 
     The texts of each partition, each with ``end_id`` behind it, are one run of
     ids, cut into sequences; the last one is filled up with ``end_id``. Null
-    and empty texts are that id alone.
+    and empty texts are that id alone, repeated rows are texts of their own, and
+    texts of any length go on from one sequence to the next. No texts make no
+    shards. A vocabulary of more than 65,536 entries is an error.
     """
     file = tokenizer_path(tokenizer)
     source = words.numbered(docs, text=text).select("__text")
@@ -62,10 +66,15 @@ def write_shards(
         if rest:
             yield [rest + end * ((size - len(rest)) // 4)]
 
+    def packed(ids: np.ndarray) -> bytes:
+        if ids.max() > 0xFFFF:
+            raise ValueError(f"token id {ids.max()} does not fit 16 bits")
+        return pa.compress(ids.astype("<u2").tobytes(), codec="zstd", asbytes=True)
+
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done = TaskContext.get().partitionId(), 0
         for found in sequences(batches):
-            ids = [np.frombuffer(s, "<u4").astype("<u2").tobytes() for s in found]
+            ids = [packed(np.frombuffer(s, "<u4")) for s in found]
             numbers = np.arange(done, done + len(ids))
             done += len(ids)
             yield pa.RecordBatch.from_arrays(
@@ -84,11 +93,17 @@ def write_shards(
             slots = permute(first + batch.column("n").to_numpy(), total, key)
             yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column("ids")], names=["slot", "ids"])
 
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [pa.decompress(i.as_buffer(), 2 * length, codec="zstd", asbytes=True) for i in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("slot"), pa.array(ids, pa.binary())], names=["shard", "slot", "ids"])
+
     n_shards = max(1, -(-total // per_shard))
     (
         stored.mapInArrow(place, "slot long, ids binary")
-        .withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
-        .repartition(n_shards, "shard")
+        .select(F.floor(F.col("slot") / per_shard).cast("int").alias("shard"), "slot", "ids")
+        .repartitionByRange(n_shards, "shard")
+        .mapInArrow(unpack, "shard int, slot long, ids binary")
         .sortWithinPartitions("shard", "slot")
         .select("shard", F.col("ids").cast("string").alias("value"))
         .write.partitionBy("shard")
@@ -113,8 +128,9 @@ def read_shards(spark: SparkSession, path: str, *, length: int = 2048, per_shard
                     names=["slot", "shard", "start", "ids"],
                 )
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(path)
-    return files.select("shard", "content").mapInArrow(cut, "slot long, shard int, start long, ids binary")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    shard = F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).cast("int")
+    return files.select(shard.alias("shard"), "content").mapInArrow(cut, "slot long, shard int, start long, ids binary")
 
 
 def training_order_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

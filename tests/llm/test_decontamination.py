@@ -63,3 +63,11 @@ def test_empty_tables(spark):
     assert find_passages(d, i).count() == 0
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert [tuple(r) for r in find_passages(one, i).collect()] == [(1, 2, 0, [], False)]
+
+
+def test_items_without_a_key_are_found_but_not_named(spark):
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, f"so {text} it ends")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, text), ("b", f"{text} it"), ("a", text)], "item_id string, text string")
+    found = find_passages(docs, items).first()
+    assert (found["items"], found.n_hit) == (["a", "b"], 11)

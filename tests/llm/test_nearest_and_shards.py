@@ -46,3 +46,32 @@ def test_shards_hold_all_tokens(spark, tmp_path):
     ids = np.concatenate([np.frombuffer(r[3], "<u2") for r in rows])
     wanted = np.frombuffer(b"".join(map(word_ids(tokenizer_path()).encode, [(t or "").encode() for t in texts])), "<u4")
     assert np.array_equal(np.sort(ids[ids != 1]), np.sort(wanted[wanted != 1]))
+
+
+def test_ties_go_to_the_smallest_keys(spark):
+    # 600 directions at the same angle to the query, keys in no order.
+    rng = np.random.default_rng(2)
+    keys = rng.permutation(600) + 1
+    rows = [(0, [1.0] + [0.0] * 600)] + [(int(k), [0.5] + [float(i == j) for j in range(600)]) for i, k in enumerate(keys)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nn.nearest(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(1, 21))
+
+
+def test_slots_follow_the_permutation(spark, tmp_path):
+    docs = spark.createDataFrame([(f"{i} " * 8,) for i in range(40)], "text string").coalesce(1)
+    total = write_shards(docs, str(tmp_path / "b"), length=9, per_shard=7, key=5)
+    encode = word_ids(tokenizer_path()).encode
+    run = np.concatenate([np.frombuffer(encode(f"{i} ".encode() * 8) + b"\1\0\0\0", "<u4") for i in range(40)])
+    run = np.append(run, np.ones(-len(run) % 9, np.uint32)).reshape(-1, 9)
+    placed = {int(slot): run[n].tolist() for n, slot in enumerate(permute(np.arange(len(run)), len(run), 5))}
+    rows = read_shards(spark, str(tmp_path / "b"), length=9, per_shard=7).collect()
+    assert {r.slot: np.frombuffer(r.ids, "<u2").tolist() for r in rows} == placed and total == len(run)
+
+
+def test_no_texts_and_large_vocabularies(spark, tmp_path):
+    none = spark.createDataFrame([], "text string")
+    assert write_shards(none, str(tmp_path / "none")) == 0
+    assert read_shards(spark, str(tmp_path / "none")).count() == 0
+    with pytest.raises(Exception, match="does not fit 16 bits"):
+        write_shards(spark.createDataFrame([("a",)], "text string"), str(tmp_path / "large"), end_id=70_000)
