@@ -128,12 +128,22 @@ def lists_of(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
+def bound_batches(docs: DataFrame) -> None:
+    """Have Spark hand texts to Python workers a few megabytes at a time.
+
+    Its usual limit suits short rows; with long texts, a worker and its executor
+    would each hold several copies of a large batch. Holds for the session.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 * BLOCK_BYTES)
+
+
 def numbered(docs: DataFrame, *columns: str, text: str = "text") -> DataFrame:
     """The named columns, the text as bytes, and a number for each row.
 
     Row numbers hold within one run only; write the result of the first pass
     (``session.materialise``) before anything reads them twice.
     """
+    bound_batches(docs)
     kept = [F.col(f"`{c}`") for c in columns]
     return docs.select(F.monotonically_increasing_id().alias(ROW), *kept, F.col(f"`{text}`").cast("binary").alias("__text"))
 
@@ -148,6 +158,7 @@ def map_texts(
     """
     from pyspark.sql.types import StructType
 
+    bound_batches(docs)
     kept = [f for f in docs.schema.fields if f.name != "__text"]
     added = StructType.fromDDL(schema).fields
 
