@@ -18,10 +18,10 @@ from quotewise.llm import text as words
 BITMAP_BITS = 22
 
 
-def bitmap(grams: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size over the hashes; it grows full, never longer."""
-    slot = F.shiftrightunsigned("gram", 64 - BITMAP_BITS)
-    bits = np.zeros(1 << BITMAP_BITS, bool)
+def bitmap(grams: DataFrame, width: int = BITMAP_BITS) -> np.ndarray:
+    """A bitmap over the first ``width`` bits of the hashes; it grows full, never longer."""
+    slot = F.shiftrightunsigned("gram", 64 - width)
+    bits = np.zeros(1 << width, bool)
     packed = grams.groupBy((slot / 32).cast("int").alias("at")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 32).cast("int"))).alias("bits")
     )

@@ -26,11 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.llm import text as words
-from quotewise.llm.matching import BITMAP_BITS, bitmap
+from quotewise.llm.matching import bitmap
 from quotewise.session import broadcast_if_small, materialise
 
 OUTSIDE = b"\xff"  # in no UTF-8 text
 MAX_SHAPES = 4000  # different surroundings sorted as one group
+BITMAP_WIDTH = 25  # bits of an anchor's hash that tell whether it may be repeated
 PARTS = 8  # into which the strings of a larger group are dealt
 
 
@@ -45,12 +46,16 @@ def _least_in_windows(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:n], forward[width - 1 : width - 1 + n])
 
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors: substrings of a quarter of ``length``
-    whose hash is the least within any string of ``length`` that holds them."""
+def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of a text: their places and hashes, and where their first and last string starts.
+
+    An anchor is a substring of a quarter of ``length``. Each string of
+    ``length`` belongs to the one in it with the least hash, the first of equals.
+    """
     size = length // 4
     if len(text) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        none = np.zeros(0, np.int64)
+        return none, np.zeros(0, np.uint64), none, none
     forward, back = words.powers(len(text) + 1)
     sums = np.concatenate([[np.uint64(0)], np.cumsum((np.frombuffer(text, np.uint8) + np.uint64(7)) * forward[:-1], dtype=np.uint64)])
     h = words.mix((sums[size:] - sums[:-size]) * back[: len(text) - size + 1])
@@ -59,7 +64,16 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     edge = np.full(width - 1, np.iinfo(np.uint64).max)
     most = ~_least_in_windows(~np.concatenate([~edge, least, ~edge]), width)
     at = np.flatnonzero(h == most)
-    return at, h[at]
+    # The anchor of a string changes only where the least hash does, or behind an anchor.
+    cuts = np.union1d(np.flatnonzero(least[1:] != least[:-1]), at[at < len(least) - 1]) + 1
+    cuts = np.concatenate([[0], cuts])
+    values, code = np.unique(h[at], return_inverse=True)
+    place = code * len(h) + at
+    order = np.argsort(place)
+    owner = order[np.searchsorted(place[order], np.searchsorted(values, least[cuts]) * len(h) + cuts)]
+    new = np.concatenate([[True], owner[1:] != owner[:-1]])
+    first, at = cuts[new], at[owner[new]]
+    return at, h[at], first, np.append(first[1:] - 1, len(least) - 1)
 
 
 def repeated_starts(around: np.ndarray, group: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
@@ -95,10 +109,41 @@ def repeated_starts(around: np.ndarray, group: np.ndarray, copies: np.ndarray, l
     return (found | (copies > 1)[:, None]) & whole
 
 
+def _distinct_texts(docs: DataFrame, text: str, length: int) -> DataFrame:
+    """Texts long enough to hold a repeat, each once: text_key, __text and copied."""
+    source = docs.select(F.col(f"`{text}`").cast("binary").alias("__text")).where(F.octet_length("__text") >= length)
+    source = source.withColumn("text_key", F.md5("__text"))
+    keys = broadcast_if_small(materialise(source.groupBy("text_key").count().where("count > 1").select("text_key"), "copied-keys"))
+    copied = source.join(keys, "text_key", "left_semi").groupBy("text_key").agg(F.first("__text").alias("__text"))
+    once = source.join(keys, "text_key", "left_anti").withColumn("copied", F.lit(False))
+    return once.unionByName(materialise(copied, "copied-texts").withColumn("copied", F.lit(True)))
+
+
+def _around(text: bytes, length: int, bits: np.ndarray) -> list[dict]:
+    """Anchors of a text that may be repeated, with the bytes of their strings.
+
+    ``at`` is where the surroundings start; bytes of no such string count as
+    outside. Where a text repeats itself at once, as in a run of blanks, equal
+    surroundings that touch are one row, the last of them starting at ``until``.
+    """
+    span = length - length // 4
+    at, h, first, last = anchors(text, length)
+    slot = (h >> np.uint64(64 - BITMAP_WIDTH)).astype(np.int64)
+    kept = (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
+    rows: list[dict] = []
+    for at, gram, low, high in zip((at[kept] - span).tolist(), words.signed(h[kept]).tolist(), first[kept].tolist(), (last[kept] + length).tolist(), strict=True):
+        around = OUTSIDE * (low - at) + text[low:high] + OUTSIDE * (at + span + length - high)
+        if rows and low <= rows[-1]["until"] + rows[-1]["high"] and around == rows[-1]["around"]:
+            rows[-1]["until"] = at
+            rows[-1]["copies"] += 1
+        else:
+            rows.append({"at": at, "until": at, "copies": 1, "low": low - at, "high": high - at, "gram": gram, "around": around})
+    return rows
+
+
 def repeated_ranges(docs: DataFrame, *, text: str = "text", length: int = 400) -> DataFrame:
     """Byte ranges to remove: text_key (MD5 of the text) and ranges (low, high)."""
-    span = length - length // 4
-    source = words.numbered(docs, text=text).withColumn("text_key", F.md5("__text")).drop(words.ROW)
+    source = _distinct_texts(docs, text, length)
 
     def hashes(texts: list[bytes | None]) -> dict[str, pa.Array]:
         found = [anchors(t or b"", length)[1] for t in texts]
@@ -106,36 +151,29 @@ def repeated_ranges(docs: DataFrame, *, text: str = "text", length: int = 400) -
 
     counted = words.map_texts(source, hashes, "grams array<bigint>").select(F.explode("grams").alias("gram"))
     repeated = materialise(counted.groupBy("gram").count().where("count > 1").select("gram"), "anchors")
-    filled = docs.sparkSession.sparkContext.broadcast(bitmap(repeated))
+    filled = docs.sparkSession.sparkContext.broadcast(bitmap(repeated, BITMAP_WIDTH))
 
     def surroundings(texts: list[bytes | None]) -> dict[str, pa.Array]:
-        bits, rows = np.unpackbits(filled.value).view(bool), []
-        for t in texts:
-            at, h = anchors(t or b"", length)
-            kept = bits[(h >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)]
-            padded = OUTSIDE * span + (t or b"") + OUTSIDE * span
-            rows.append(
-                [
-                    {"at": a - span, "low": max(0, span - a), "high": min(span + length, len(t) - a + span), "gram": g, "around": padded[a : a + span + length]}
-                    for a, g in zip(at[kept].tolist(), words.signed(h[kept]).tolist(), strict=True)
-                ]
-            )
-        kind = pa.struct([("at", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("gram", pa.int64()), ("around", pa.binary())])
-        return {"anchors": pa.array(rows, pa.list_(kind))}
+        kind = [("at", pa.int64()), ("until", pa.int64()), ("copies", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("gram", pa.int64()), ("around", pa.binary())]
+        return {"anchors": pa.array([_around(t or b"", length, filled.value) for t in texts], pa.list_(pa.struct(kind)))}
 
     placed = materialise(
-        words.map_texts(source, surroundings, "anchors array<struct<at bigint, low int, high int, gram bigint, around binary>>")
-        .select("text_key", F.inline("anchors"))
+        words.map_texts(source, surroundings, "anchors array<struct<at bigint, until bigint, copies bigint, low int, high int, gram bigint, around binary>>")
+        .select("text_key", "copied", F.inline("anchors"))
         .withColumn("shape", F.xxhash64("around")),
         "surroundings",
     )
-    ranges = _repeated_ranges(placed.withColumn("copies", F.lit(1).cast("long")), length, span + 1)
+    ranges = _repeated_ranges(placed, length, length - length // 4 + 1)
+    # A text with copies is repeated as a whole.
+    whole = source.where("copied").select("text_key", F.lit(0).cast("long").alias("low"), F.octet_length("__text").cast("long").alias("high"))
     return (
-        placed.select("text_key", "at", "gram", "shape")
-        .distinct()
+        placed.where("not copied")
+        .select("text_key", "at", "until", "gram", "shape")
         .join(ranges, ["gram", "shape"])
+        .select("text_key", (F.col("at") + F.col("low")).alias("low"), (F.col("until") + F.col("high")).alias("high"))
+        .unionByName(whole)
         .groupBy("text_key")
-        .agg(F.collect_set(F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))).alias("ranges"))
+        .agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
     )
 
 
@@ -146,14 +184,15 @@ def _repeated_ranges(placed: DataFrame, length: int, starts: int) -> DataFrame:
     (shape), their number of copies, and which of them lie in the text.
     """
     inside = [F.sum("copies").alias("copies"), F.first("low").alias("low"), F.first("high").alias("high")]
-    shapes = materialise(placed.groupBy("gram", "shape").agg(*inside), "shapes")
+    shapes = materialise(placed.groupBy("gram", "shape").agg(F.count("*").alias("places"), *inside), "shapes")
     grams = materialise(
         shapes.groupBy("gram").agg(F.count("*").alias("n"), F.sum("copies").alias("copies")).where("copies > 1").select("gram", "n"), "anchor-shapes"
     )
     # Surroundings that are all alike are repeated as a whole.
     alike = shapes.join(grams.where("n = 1"), "gram", "left_semi").select("gram", "shape", "low", "high")
     few = broadcast_if_small(grams.where(F.col("n").between(2, MAX_SHAPES)).select("gram"))
-    ranges = alike.unionByName(_sorted_ranges(placed.join(few, "gram", "left_semi"), length, starts))
+    again = broadcast_if_small(materialise(shapes.where("places > 1").select("gram", "shape"), "repeated-shapes"))
+    ranges = alike.unionByName(_sorted_ranges(placed.join(few, "gram", "left_semi"), again, length, starts))
     many = grams.where(F.col("n") > MAX_SHAPES).select("gram")
     if many.isEmpty():
         return ranges
@@ -194,10 +233,15 @@ def _split(frequent: DataFrame, length: int, starts: int) -> tuple[DataFrame, in
     return parts.withColumn("shape", F.xxhash64("around")), width
 
 
-def _sorted_ranges(placed: DataFrame, length: int, starts: int) -> DataFrame:
-    """Ranges (gram, shape, low, high) of repeated strings, by induced sorting."""
-    shapes = placed.groupBy("gram", "shape").agg(F.first("around").alias("around"), F.sum("copies").alias("copies"))
-    ordered = shapes.repartition("gram").sortWithinPartitions("gram", F.substring("around", starts, length))
+def _sorted_ranges(placed: DataFrame, again: DataFrame, length: int, starts: int) -> DataFrame:
+    """Ranges (gram, shape, low, high) of repeated strings, by induced sorting.
+
+    Only surroundings in several places (``again``) are merged before the sort,
+    so that most bytes are shuffled once.
+    """
+    placed = placed.select("gram", "shape", "around", "copies")
+    merged = placed.join(again, ["gram", "shape"], "left_semi").groupBy("gram", "shape").agg(F.first("around").alias("around"), F.sum("copies").alias("copies"))
+    ordered = placed.join(again, ["gram", "shape"], "left_anti").unionByName(merged).repartition("gram").sortWithinPartitions("gram", F.substring("around", starts, length))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []

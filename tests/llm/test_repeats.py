@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quotewise.llm import repeats
@@ -38,3 +39,9 @@ def test_removal_matches_a_plain_search(spark, monkeypatch, max_shapes):
     got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, length=24).collect())
     assert got == [(i, *w) for i, w in enumerate(plain(texts, 24))]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_repetitive_text_stays_small():
+    every_anchor = np.full(1 << repeats.BITMAP_WIDTH - 3, 255, np.uint8)
+    assert len(repeats._around(b" " * 300_000, 400, every_anchor)) == 1
+    assert len(repeats._around(b"ab c" * 50_000, 400, every_anchor)) <= 3
