@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import deque
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,43 +40,70 @@ def piece_scores(path: str) -> tuple[dict[str, float], float]:
 
 
 class WordTrie(dict):
-    """Best score and number of tokens: in ``nodes`` by prefix, in the mapping
-    itself by word, where a word that is looked up is inserted."""
+    """Best score and number of tokens by word; a word that is looked up is inserted.
+
+    Nodes of the trie are numbered: ``edges`` leads from a node and a character
+    to the next node, ``values`` has the score and tokens of each node's prefix.
+    """
 
     def __init__(self, scores: dict[str, float], byte_score: float):
         self.scores, self.byte_score = scores, byte_score
         self.longest = max(map(len, scores), default=1)
+        self.longest_by_end: dict[str, int] = {}  # by the last two characters of a piece
+        for piece in scores:
+            self.longest_by_end[piece[-2:]] = max(len(piece), self.longest_by_end.get(piece[-2:], 1))
         self.clear()
 
     def clear(self) -> None:
         super().clear()
-        self.nodes = {"": (0.0, 0)}
+        self.edges: dict[tuple[int, str], int] = {}
+        self.values = [(0.0, 0)]
 
     def __missing__(self, word: bytes) -> tuple[float, int]:
         found = self[word] = self.insert(WORD_START + word.decode(errors="replace"))
         return found
 
     def insert(self, word: str) -> tuple[float, int]:
-        """Fewest tokens win among segmentations of equal score."""
-        nodes, scores = self.nodes, self.scores
-        known = len(word)
-        while word[:known] not in nodes:
-            known -= 1
-        for end in range(known + 1, len(word) + 1):
-            before = nodes[word[: end - 1]]
-            n_bytes = len(word[end - 1].encode(errors="replace"))
-            best = (before[0] + n_bytes * self.byte_score, -before[1] - n_bytes)
-            for start in range(max(0, end - self.longest), end):
-                score = scores.get(word[start:end])
-                if score is not None:
-                    before = nodes[word[:start]]
-                    best = max(best, (before[0] + score, -before[1] - 1))
-            nodes[word[:end]] = (best[0], -best[1])
-        return nodes[word]
+        """Fewest tokens win among segmentations of equal score.
+
+        Once the trie is full, the rest of a word is computed without nodes.
+        """
+        edges, values, path = self.edges, self.values, [0]
+        for character in word:
+            following = edges.get((path[-1], character))
+            if following is None:
+                break
+            path.append(following)
+        known, node = len(path), path[-1]
+        # Values of the prefixes that a last piece can follow.
+        recent = deque([values[n] for n in path[-self.longest :]], maxlen=self.longest)
+        for end in range(known, len(word) + 1):
+            value = self.extend(word, end, recent)
+            recent.append(value)
+            if len(values) < MAX_NODES:
+                edges[node, word[end - 1]] = len(values)
+                node = len(values)
+                values.append(value)
+        return recent[-1]
+
+    def extend(self, word: str, end: int, recent: deque[tuple[float, int]]) -> tuple[float, int]:
+        """Value of the prefix up to ``end``, from those of the prefixes before it."""
+        character, piece_score = word[end - 1], self.scores.get
+        n_bytes = 1 if character.isascii() else len(character.encode(errors="replace"))
+        score, tokens = recent[-1]
+        best, fewest = score + n_bytes * self.byte_score, tokens + n_bytes
+        for size in range(1, min(len(recent), self.longest_by_end.get(word[max(0, end - 2) : end], 1)) + 1):
+            found = piece_score(word[end - size : end])
+            if found is not None:
+                score, tokens = recent[-size]
+                score += found
+                if score > best or (score == best and tokens + 1 < fewest):
+                    best, fewest = score, tokens + 1
+        return best, fewest
 
     def count(self, text: bytes | None) -> tuple[int, int, float]:
         """Words, tokens and log-probability of a text."""
-        if len(self.nodes) > MAX_NODES:
+        if len(self.values) >= MAX_NODES:
             self.clear()
         found = list(map(self.__getitem__, (text or b"").split()))
         return len(found), sum(c[1] for c in found), math.fsum(c[0] for c in found)

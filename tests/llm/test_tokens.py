@@ -3,11 +3,13 @@
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from quotewise.llm import token_counts
 from quotewise.llm.packing import pack, pack_group, token_pieces
 from quotewise.llm.token_counts import WordTrie, count_tokens
 from quotewise.llm.tokens import tokenizer_path
@@ -90,6 +92,20 @@ def test_trie_finds_the_best_segmentation():
         assert trie.insert(word) == best(word)
 
 
+def test_long_words_take_little_memory(monkeypatch):
+    trie = WordTrie({"▁": -1.0, "a": -2.0, "aaa": -3.0, "ab": -2.5}, -9.0)
+    tracemalloc.start()
+    whole = trie.count(b"a" * 100_000 + b" ab")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert whole[:2] == (2, 1 + 33_334 + 2)
+    assert peak < 100_000_000
+    # A full trie gives the same counts.
+    monkeypatch.setattr(token_counts, "MAX_NODES", 50)
+    trie.clear()
+    assert trie.count(b"a" * 100_000 + b" ab") == whole
+
+
 def test_token_counts_of_odd_rows(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, n_tokens string")
     got = {r.doc_id: (r.n_words, r.n_tokens) for r in count_tokens(docs).collect()}
