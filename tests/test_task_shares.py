@@ -1,11 +1,28 @@
 """Work is dealt over tasks by what it grows to, not by how few keys or bytes it has."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotewise.operators import warehouse
-from quotewise.sources.tables import read_staging
+from quotewise.sources.tables import read_messages, read_staging
+from quotewise.sources.topics import with_delivery
 
 
 def test_joined_rows_of_a_small_market_table_come_from_many_tasks(spark, data_root):
     fact = warehouse.fact_markets(*read_staging(spark, f"{data_root}/sf0.01").values())
     assert fact.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Every table counts as too large to broadcast unasked."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_deliveries_do_not_gather_a_topic_partition_in_one_task(spark, data_root, large_tables, capsys):
+    with_delivery(read_messages(spark, f"{data_root}/sf0.001"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
