@@ -1,9 +1,12 @@
 """Work is dealt over tasks by what it grows to, not by how few keys or bytes it has."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from quotewise.operators import warehouse
+from quotewise.plans import pipeline
 from quotewise.sources.tables import read_messages, read_staging
 from quotewise.sources.topics import with_delivery
 
@@ -26,3 +29,18 @@ def test_deliveries_do_not_gather_a_topic_partition_in_one_task(spark, data_root
     with_delivery(read_messages(spark, f"{data_root}/sf0.001"), 2).explain()
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_compaction_hands_whole_files_to_its_tasks(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 6).withColumn("at", F.lit(dt.datetime(2024, 1, 1)))
+    rows.write.format("parquet").option("path", f"{tmp_path}/v0").saveAsTable("many_small_files")
+    stored = sum(file.stat().st_size for file in (tmp_path / "v0").glob("*.parquet"))
+    try:
+        packed = pipeline.compact_table(spark, "many_small_files", f"{tmp_path}/v1", file_bytes=stored // 2 + 1)
+        assert len(packed.inputFiles()) == 2
+        # Tasks that read whole files keep runs of neighbouring rows; a shuffle deals them out.
+        ids = [row.id for row in packed.select("id").collect()]
+        assert sorted(ids) == list(range(1000))
+        assert sum(b != a + 1 for a, b in zip(ids, ids[1:])) < 6
+    finally:
+        spark.sql("DROP TABLE many_small_files")
