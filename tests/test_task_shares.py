@@ -12,7 +12,7 @@ from quotewise.sources.topics import with_delivery
 
 
 def test_joined_rows_of_a_small_market_table_come_from_many_tasks(spark, data_root):
-    fact = warehouse.fact_markets(*read_staging(spark, f"{data_root}/sf0.01").values())
+    fact = warehouse.fact_markets(*read_staging(spark, f"{data_root}/sf0.01").values(), many_snapshots=True)
     assert fact.select(F.spark_partition_id()).distinct().count() > 1
 
 
