@@ -289,13 +289,19 @@ def fact_markets(assets, rates, exchanges, markets, many_snapshots: bool = False
 
 
 def star_from_wide(wide_rows: DataFrame) -> dict[str, DataFrame]:
-    """The three dimensions and the fact, each a DISTINCT over a wide table."""
-    def project(spec):
-        return wide_rows.select(*[F.col(w).alias(n) for n, w in spec]).distinct()
+    """The three dimensions and the fact, each a DISTINCT over a wide table.
+
+    The fact is nearly as long as the wide table. Its rows are dealt out by market
+    and time, so that those of one snapshot, alike in most columns, stay neighbours
+    and compress well on the way and in the table.
+    """
+    def project(spec, together=()):
+        rows = wide_rows.select(*[F.col(w).alias(n) for n, w in spec])
+        return (rows.repartition(*together) if together else rows).distinct()
 
     return {
         "dim_assets": project(DIM_ASSETS),
         "dim_rates": project(DIM_RATES),
         "dim_exchanges": project(DIM_EXCHANGES),
-        "fact_markets": project(FACT_MARKETS),
+        "fact_markets": project(FACT_MARKETS, ("exchange_id", "base_id", "quote_id", "updated")),
     }

@@ -44,3 +44,16 @@ def test_compaction_hands_whole_files_to_its_tasks(spark, tmp_path):
         assert sum(b != a + 1 for a, b in zip(ids, ids[1:])) < 6
     finally:
         spark.sql("DROP TABLE many_small_files")
+
+
+def test_fact_rows_of_one_market_snapshot_stay_in_one_task(spark, data_root):
+    option = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "false")
+    try:
+        fact = warehouse.star_from_wide(pipeline.wide_text(spark, f"{data_root}/sf0.01"))["fact_markets"]
+        tasks = fact.groupBy("exchange_id", "base_id", "quote_id", "updated", F.spark_partition_id().alias("task")).count()
+        assert tasks.groupBy("exchange_id", "base_id", "quote_id", "updated").count().where("count > 1").isEmpty()
+        assert fact.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set(option, before)
