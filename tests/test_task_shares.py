@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotewise.operators import warehouse
 from quotewise.plans import pipeline
 from quotewise.sources.tables import read_messages, read_staging
-from quotewise.sources.topics import with_delivery
+from quotewise.sources.topics import land_in_batches, read_topics, with_delivery
 
 
 def test_joined_rows_of_a_small_market_table_come_from_many_tasks(spark, data_root):
@@ -31,6 +31,18 @@ def test_deliveries_do_not_gather_a_topic_partition_in_one_task(spark, data_root
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_every_task_lands_the_messages_it_reads(spark, large_tables, tmp_path):
+    # Made-up messages of one topic partition, read by six tasks.
+    messages = spark.range(0, 600, 1, 6).select(
+        F.lit("markets").alias("topic"), (F.col("id") / 600).cast("int").alias("partition"), F.col("id").alias("offset"),
+        F.lit(dt.datetime(2024, 1, 1)).alias("timestamp"), F.lit(b"{}").alias("value"),
+    )
+    folder = land_in_batches(messages, f"{tmp_path}/topics", 2)
+    landed = read_topics(spark, folder)
+    assert sorted(row.offset for row in landed.collect()) == list(range(600))
+    assert len(landed.inputFiles()) == 6
+
+
 def test_compaction_hands_whole_files_to_its_tasks(spark, tmp_path):
     rows = spark.range(0, 1000, 1, 6).withColumn("at", F.lit(dt.datetime(2024, 1, 1)))
     rows.write.format("parquet").option("path", f"{tmp_path}/v0").saveAsTable("many_small_files")
