@@ -31,6 +31,7 @@ LEADING = 2
 SHINGLE = 3
 N_SAMPLES = 8
 MAX_SHARED = 2
+MAX_PICKS = 4  # nodes of a template with which all its others are compared
 VARIABLE = np.uint64(0)
 
 #: Two documents are linked if they share the samples at any of these places.
@@ -76,15 +77,14 @@ class _Around:
         return words.signed(np.minimum(self.before[:, before], self.after[:, after])).tolist()
 
 
-def _in_enough_groups(nodes: DataFrame, linking: list[tuple[int, ...]], min_documents: int) -> DataFrame:
-    """The nodes of templates that keep ``min_documents`` groups when documents are
-    linked that share the samples at any of the given places.
+def _in_enough_groups(nodes: DataFrame, min_documents: int) -> DataFrame:
+    """The nodes of templates that keep ``min_documents`` groups when documents are linked.
 
     Most lines of a document come with the same samples, and so do those of its
     copies, so distinct samples are linked once for all templates.
     """
     drawn = nodes.select("drawn", "samples").dropDuplicates(["drawn"])
-    keys = [F.xxhash64(F.lit(n), *[F.col("samples")[i] for i in at]) for n, at in enumerate(linking)]
+    keys = [F.xxhash64(F.lit(n), *[F.col("samples")[i] for i in at]) for n, at in enumerate(LINKING)]
     keyed = drawn.select("drawn", F.explode(F.array(*keys)).alias("key"))
     centres = keyed.groupBy("key").agg(F.min("drawn").alias("b"), F.count("*").alias("n")).where("n > 1")
     linked = components(keyed.join(centres, "key").select(F.col("drawn").alias("a"), "b"))
@@ -93,6 +93,24 @@ def _in_enough_groups(nodes: DataFrame, linking: list[tuple[int, ...]], min_docu
     return nodes.join(groups.where(F.col("count") >= min_documents), ["leaf", "template"], "left_semi")
 
 
+def _hard_to_cover(nodes: DataFrame, min_documents: int) -> DataFrame:
+    """The nodes of templates that a few of them do not show to be too rare.
+
+    Of each template one node is picked, and all that are linked with it leave;
+    then one of the others, and so on. Each pick stands for one group at most, so a
+    template with too few picks and nodes left has too few groups. Every node is
+    compared with one other a round, however many copies a document has.
+    """
+    template, picks = ["leaf", "template"], min(MAX_PICKS, min_documents - 1)
+    left = nodes
+    for _ in range(picks):
+        picked = left.groupBy(*template).agg(F.min(F.struct("drawn", "samples"))["samples"].alias("picked"))
+        shared = sum((F.col("samples")[i] == F.col("picked")[i]).cast("int") for i in range(N_SAMPLES))
+        left = materialise(left.join(picked, template).where(shared <= MAX_SHARED).drop("picked"), "uncovered")
+    hard = left.groupBy(*template).count().where(F.col("count") >= min_documents - picks)
+    return nodes.join(hard, template, "left_semi")
+
+
 def _recurring(with_template: DataFrame, min_documents: int) -> DataFrame:
     """Templates (leaf, template) found in enough unrelated documents."""
     template = ["leaf", "template"]
@@ -108,9 +126,9 @@ def _recurring(with_template: DataFrame, min_documents: int) -> DataFrame:
     settled = materialise(alone.groupBy(*template).count().where(F.col("count") >= min_documents).select(*template), "settled")
     possible = nodes.groupBy(*template).count().where(F.col("count") >= min_documents).join(settled, template, "left_anti")
     open_nodes = materialise(nodes.join(possible, template, "left_semi"), "open")
-    # A few of the links already show that the lines of one much-copied document do not recur.
-    left = materialise(_in_enough_groups(open_nodes, LINKING[::7], min_documents), "open")
-    return settled.unionByName(_in_enough_groups(left, LINKING, min_documents).select(*template).distinct())
+    # Most lines of one much-copied document are settled here, without looking for all links.
+    left = materialise(_hard_to_cover(open_nodes, min_documents), "open")
+    return settled.unionByName(_in_enough_groups(left, min_documents).select(*template).distinct())
 
 
 def recurring_lines(

@@ -2,7 +2,7 @@
 
 import random
 
-from quotewise.llm.line_templates import drop_recurring_lines
+from quotewise.llm.line_templates import _hard_to_cover, drop_recurring_lines
 
 
 def sayer(seed):
@@ -62,3 +62,13 @@ def test_documents_of_one_line(spark):
     texts = [f"request {i} took {i * 7} ms in the cache" + "\nretried" * (i % 2) for i in range(6)]
     assert kept_texts(spark, texts) == ["", "retried"] * 3
     assert kept_texts(spark, texts[:4] + texts[:4]) == texts[:4] + texts[:4]
+
+
+def test_copies_are_settled_without_listing_their_links(spark):
+    # Made-up samples: many near copies of two documents, and six unrelated ones.
+    near = [(1, 1, [i % 2 * 100 + j if j != i % 8 else 1000 + i for j in range(8)], i) for i in range(60)]
+    apart = [(1, 2, [i * 10 + j for j in range(8)], 100 + i) for i in range(6)]
+    nodes = spark.createDataFrame(near + apart, "leaf long, template long, samples array<long>, drawn long")
+    assert {r.drawn for r in _hard_to_cover(nodes, 5).collect()} == {r[3] for r in apart}
+    assert {r.drawn for r in _hard_to_cover(nodes, 2).collect()} == {r[3] for r in near + apart}
+    assert _hard_to_cover(nodes, 7).isEmpty()
