@@ -10,6 +10,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotewise.session import setting
+
+#: Tasks of a load for each core. With about one, a few left over take a whole second turn.
+TASKS_PER_CORE = 4
+
 
 def export_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as a Parquet folder; returns ``path``."""
@@ -33,13 +38,15 @@ def load_parquet_into_table(
 
     The first load creates the table at ``location``; later loads append
     (``mode="append"``) or replace (``mode="overwrite"``).  Write errors
-    propagate to the caller.
+    propagate to the caller.  The files are dealt over several tasks a core,
+    so that all cores are busy to the end of a load.
     """
     rows = spark.read.parquet(export_path)
     writer = rows.write.mode(mode).format("parquet")
     if not spark.catalog.tableExists(table):
         writer = writer.option("path", location)
-    writer.saveAsTable(table)
+    with setting(spark, "spark.sql.files.minPartitionNum", TASKS_PER_CORE * spark.sparkContext.defaultParallelism):
+        writer.saveAsTable(table)
     return spark.table(table)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotewise.operators import warehouse
 from quotewise.plans import pipeline
+from quotewise.sinks import export_parquet, load_parquet_into_table
 from quotewise.sources.tables import read_messages, read_staging
 from quotewise.sources.topics import land_in_batches, read_topics, with_delivery
 
@@ -58,6 +59,19 @@ def test_compaction_hands_whole_files_to_its_tasks(spark, tmp_path):
         spark.sql("DROP TABLE many_small_files")
 
 
+def test_a_load_has_several_tasks_for_each_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    export = export_parquet(spark.range(0, 1000, 1, 4 * cores), f"{tmp_path}/export")
+    try:
+        for loads in (1, 2):
+            table = load_parquet_into_table(spark, export, "loaded_by_many_tasks", f"{tmp_path}/table")
+            assert sorted(row.id for row in table.collect()) == sorted([*range(1000)] * loads)
+            assert len(table.inputFiles()) >= 3 * cores * loads
+        assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    finally:
+        spark.sql("DROP TABLE IF EXISTS loaded_by_many_tasks")
+
+
 def test_fact_rows_of_one_market_snapshot_stay_in_one_task(spark, data_root):
     option = "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(option)
